@@ -4,19 +4,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import history
+from ..operators import bureau, cards, history
 from ..sources.tables import read_table
 from .output import persist_result
 
 
 def credit_history_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Client bureau-history features, written as a table and returned from storage."""
-    bureau = read_table(spark, data_dir, "bureau")
+    loans = read_table(spark, data_dir, "bureau")
     balance = read_table(spark, data_dir, "bureau_balance")
-    features = history.credit_history_features(bureau, balance)
+    features = history.credit_history_features(loans, balance)
     return persist_result(spark, features, "credit_history_features", output)
 
 
 def loan_status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bureau loan with monthly history: statuses ever held, opening and closing months."""
     return history.loan_status_flags(read_table(spark, data_dir, "bureau_balance"))
+
+
+def bureau_overdue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: largest and smallest maximum overdue, and overdue share of active credit."""
+    return bureau.overdue_summary(read_table(spark, data_dir, "bureau"))
+
+
+def bureau_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client and credit type: loans, loans now overdue and closed loans."""
+    return bureau.type_counts(read_table(spark, data_dir, "bureau"))
+
+
+def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide per-client bureau table: overdue measures and per-type counts, missing as 0."""
+    return bureau.bureau_features(read_table(spark, data_dir, "bureau"))
+
+
+def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide per-client card table: 19 measures by 7 aggregates plus last-three-month ratios."""
+    return cards.card_features(read_table(spark, data_dir, "credit_card_balance"))
+
+
+def card_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: earliest and latest non-null card balance and payment in month order."""
+    return cards.first_last(read_table(spark, data_dir, "credit_card_balance"))
+
+
+def card_recent_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: last-three-month mean, max and deviation of balance over their all-time values."""
+    return cards.recent_ratio(read_table(spark, data_dir, "credit_card_balance"))
