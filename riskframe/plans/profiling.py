@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import profiling, reports
+from ..session import fresh_output_dir
+from ..sources import csv_io
 from ..sources.tables import CREDIT_TABLES, read_table
 from .output import persist_result
 
@@ -86,3 +88,11 @@ def contract_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_credit_age_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.mean_credit_age_months(read_table(spark, data_dir, "bureau"))
+
+
+def csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export bureau_balance as header CSV (fixed column order, folder replaced) and return it
+    read back from the files."""
+    target = output or fresh_output_dir(spark, "csv_export")
+    balance = read_table(spark, data_dir, "bureau_balance")
+    return csv_io.export_and_read_back(spark, balance, target, ["sk_id_bureau", "months_balance", "status"])
