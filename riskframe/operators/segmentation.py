@@ -9,11 +9,18 @@ with numpy on Arrow batches.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
+from pyspark import cloudpickle
+
+# Functions of this module run inside Python workers (Arrow batches, file writers);
+# ship them by value so workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Grey-level upper bounds and the class each band maps to, from darkest to lightest.
 MASK_BANDS = ((0.255, 4), (0.35, 3), (0.443, 2), (0.54, 1), (0.7, 0))

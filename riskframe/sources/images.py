@@ -7,11 +7,18 @@ helper turns the bytes into RGB pixel arrays.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
+from pyspark import cloudpickle
+
+# Functions of this module run inside Python workers (Arrow batches, file writers);
+# ship them by value so workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _stem(path):
