@@ -9,7 +9,7 @@ per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NEWTON_STEPS = 16
@@ -57,21 +57,27 @@ def candidate_terms(principal: Column, payment: Column, count: int = 60) -> Colu
     return F.sequence(first, first + F.lit(count - 1))
 
 
-def implied_annual_rate(principal: Column, payment: Column, min_annual: float = 0.05,
-                        max_annual: float = 0.8, count: int = 60, digits: int = 5) -> Column:
-    """Annual rate implied by credit and monthly annuity.
+def with_implied_annual_rate(df: DataFrame, principal: str, payment: str, name: str,
+                             min_annual: float = 0.05, max_annual: float = 0.8, count: int = 60,
+                             digits: int = 5) -> DataFrame:
+    """Add column ``name``: the annual rate implied by credit and monthly annuity.
 
     Among the candidate terms, take the first whose implied annual rate 12 * r(n) reaches
     ``min_annual``. The annuity falls as the term grows, so the test is a closed-form check of
     annuity(S, min_annual / 12, n) <= A; the rate is then solved once for the chosen term,
     rounded half to even and clipped to [min_annual, max_annual]. NULL when S or A is missing
     or not positive, or no candidate term qualifies.
+
+    The chosen term and the unclipped rate are kept in their own projections so that the
+    term search and the Newton iteration each run once per row.
     """
-    s, a = principal.cast("double"), payment.cast("double")
+    s, a = F.col(principal).cast("double"), F.col(payment).cast("double")
     floor_rate = F.lit(min_annual / 12)
     qualifying = F.filter(candidate_terms(s, a, count),
                           lambda n: (n * a > s) & (annuity(s, floor_rate, n) <= a))
-    term = F.get(qualifying, 0)
-    annual = F.bround(implied_monthly_rate(s, a, term) * 12, digits)
+    with_term = df.withColumn("_rate_term", F.when((s > 0) & (a > 0), F.get(qualifying, 0)))
+    with_annual = with_term.withColumn(
+        "_rate_annual", F.bround(implied_monthly_rate(s, a, F.col("_rate_term")) * 12, digits))
+    annual = F.col("_rate_annual")
     clipped = F.least(F.greatest(annual, F.lit(min_annual)), F.lit(max_annual))
-    return F.when((s > 0) & (a > 0) & annual.isNotNull(), clipped)
+    return with_annual.withColumn(name, F.when(annual.isNotNull(), clipped)).drop("_rate_term", "_rate_annual")

@@ -76,8 +76,8 @@ def ratio_features(apps: DataFrame) -> dict:
     }
 
 
-def interest_rate_feature(apps: DataFrame) -> dict:
-    return {"amt_interest_rate": finance.implied_annual_rate(F.col("amt_credit"), F.col("amt_annuity"))}
+def with_interest_rate(apps: DataFrame) -> DataFrame:
+    return finance.with_implied_annual_rate(apps, "amt_credit", "amt_annuity", "amt_interest_rate")
 
 
 def applicant_document_features(apps: DataFrame) -> DataFrame:
@@ -91,8 +91,8 @@ def applicant_ratio_features(apps: DataFrame) -> DataFrame:
 
 
 def implied_interest_rate(apps: DataFrame) -> DataFrame:
-    exprs = interest_rate_feature(apps)
-    return apps.select("sk_id_curr", *[e.alias(k) for k, e in exprs.items()])
+    return with_interest_rate(apps.select("sk_id_curr", "amt_credit", "amt_annuity")).select(
+        "sk_id_curr", "amt_interest_rate")
 
 
 def group_income_means(apps: DataFrame, keys=("code_gender", "name_education_type"),
@@ -124,9 +124,8 @@ def application_features(apps: DataFrame) -> DataFrame:
     exprs = {}
     exprs.update(document_features(apps))
     exprs.update(ratio_features(apps))
-    exprs.update(interest_rate_feature(apps))
     projected = apps.select("*", *[e.alias(k) for k, e in exprs.items()])
-    return with_income_gap(projected)
+    return with_income_gap(with_interest_rate(projected))
 
 
 def loan_rate_table(previous: DataFrame, count: int = 60) -> DataFrame:

@@ -41,10 +41,10 @@ def test_external_score_mean_divides_by_three(spark):
 
 def test_annuity_and_rate_examples(spark):
     df = spark.createDataFrame([(1000.0, 88.848789, 12)], "s double, a double, n int")
-    row = df.select(
+    row = finance.with_implied_annual_rate(df, "s", "a", "annual").select(
         finance.annuity(F.col("s"), F.lit(0.01), F.col("n")).alias("pay"),
         finance.implied_monthly_rate(F.col("s"), F.col("a"), F.col("n")).alias("r"),
-        finance.implied_annual_rate(F.col("s"), F.col("a")).alias("annual"),
+        "annual",
     ).collect()[0]
     assert abs(row.pay - 88.848789) < 1e-6
     assert abs(row.r - 0.01) < 1e-8
