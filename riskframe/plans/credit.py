@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import bureau, cards, history
+from ..operators import bureau, cards, history, instalments
 from ..sources.tables import read_table
 from .output import persist_result
 
@@ -50,3 +50,8 @@ def card_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_recent_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client: last-three-month mean, max and deviation of balance over their all-time values."""
     return cards.recent_ratio(read_table(spark, data_dir, "credit_card_balance"))
+
+
+def installment_payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: instalments paid, late, underpaid and unpaid, and amounts due and paid."""
+    return instalments.payment_behaviour(read_table(spark, data_dir, "installments_payments"))
