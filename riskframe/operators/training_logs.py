@@ -35,18 +35,19 @@ def best_epoch(log: DataFrame, split: str = "valid") -> DataFrame:
                        F.col("improving_epochs").cast("array<int>"))
 
 
+# DuckDB's isnan misses some NaN bit patterns, so a NaN is recognised by its text form.
 LOSS_BY_EPOCH_SQL = """
 WITH d AS (SELECT DISTINCT * FROM training_losses)
 SELECT run_id, model, split, epoch,
-       COUNT(DISTINCT CASE WHEN loss IS NOT NULL AND NOT isnan(loss) THEN batch END) AS batches,
-       AVG(CASE WHEN loss IS NOT NULL AND NOT isnan(loss) THEN loss END) AS mean_loss
+       COUNT(DISTINCT CASE WHEN loss IS NOT NULL AND CAST(loss AS VARCHAR) NOT ILIKE '%nan%' THEN batch END) AS batches,
+       AVG(CASE WHEN loss IS NOT NULL AND CAST(loss AS VARCHAR) NOT ILIKE '%nan%' THEN loss END) AS mean_loss
 FROM d GROUP BY run_id, model, split, epoch
 """
 
 BEST_EPOCH_SQL = """
 WITH d AS (SELECT DISTINCT * FROM training_losses),
 m AS (
-  SELECT run_id, model, epoch, AVG(CASE WHEN loss IS NOT NULL AND NOT isnan(loss) THEN loss END) AS mean_loss
+  SELECT run_id, model, epoch, AVG(CASE WHEN loss IS NOT NULL AND CAST(loss AS VARCHAR) NOT ILIKE '%nan%' THEN loss END) AS mean_loss
   FROM d WHERE split = 'valid' GROUP BY run_id, model, epoch
 ), v AS (SELECT * FROM m WHERE mean_loss IS NOT NULL),
 w AS (
