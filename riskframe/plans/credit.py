@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import bureau, cards, history, instalments
+from ..operators import bureau, cards, history, instalments, relational
 from ..sources.tables import read_table
 from .output import persist_result
 
@@ -55,3 +55,16 @@ def card_recent_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def installment_payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client: instalments paid, late, underpaid and unpaid, and amounts due and paid."""
     return instalments.payment_behaviour(read_table(spark, data_dir, "installments_payments"))
+
+
+def client_feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One row per client with any bureau, card or instalment history: the bureau history,
+    bureau, card and instalment feature blocks side by side, gaps as 0; written and returned."""
+    loans = read_table(spark, data_dir, "bureau")
+    blocks = [
+        history.credit_history_features(loans, read_table(spark, data_dir, "bureau_balance")),
+        bureau.bureau_features(loans),
+        cards.card_features(read_table(spark, data_dir, "credit_card_balance")),
+        instalments.payment_behaviour(read_table(spark, data_dir, "installments_payments")),
+    ]
+    return persist_result(spark, relational.join_feature_blocks(blocks), "client_feature_table", output)
