@@ -13,10 +13,11 @@ def join_feature_blocks(blocks: list[DataFrame], key: str = "sk_id_curr", fill:
     """Full outer join of feature blocks on ``key``; numeric gaps become ``fill``.
 
     Each block must have one row per key and no column names in common besides the key.
-    The distinct keys of all blocks are gathered first (only keys are shuffled) and every
-    block is left-joined onto them. A left join keeps the key partitioning, and blocks that
-    come out of an aggregation on the key are partitioned by it already, so the growing wide
-    row is never shuffled again (a chain of full outer joins would reshuffle it per join).
+    Blocks that come out of an aggregation on the key are already hash-partitioned by it, so
+    the underlying tables are shuffled once, by their own aggregation. A full outer join's
+    output is not partitioned by the key, so each further join reshuffles the joined rows;
+    those are per-key aggregates, far fewer than the raw rows. (Left-joining the blocks onto a
+    union of their keys would avoid that, but evaluates every block twice.)
     """
     seen = {key}
     for b in blocks:
@@ -24,8 +25,7 @@ def join_feature_blocks(blocks: list[DataFrame], key: str = "sk_id_curr", fill:
         if clash:
             raise ValueError(f"feature blocks share columns: {sorted(clash)}")
         seen |= set(b.columns)
-    keys = reduce(lambda a, b: a.unionByName(b), [b.select(key) for b in blocks]).distinct()
-    joined = reduce(lambda acc, b: acc.join(b, key, "left"), blocks, keys)
+    joined = reduce(lambda a, b: a.join(b, key, "full"), blocks)
     numeric = [f.name for f in joined.schema.fields if isinstance(f.dataType, NumericType) and f.name != key]
     return joined.select(key, *[F.coalesce(F.col(c), F.lit(fill).cast(joined.schema[c].dataType)).alias(c)
                                 for c in numeric],
