@@ -7,7 +7,9 @@ sum inside a bucket comes from a window partitioned by (group, bucket). Bucket e
 affect balance, never the result, because equal values always share a bucket.
 
 The input must have one row per (group, value) - typically value counts - so that there are
-no ties inside the window.
+no ties inside the window. Groups must be few (folds, features, tree nodes): the per-group
+bucket edges and bucket offsets, at most groups x buckets rows, are broadcast, so the large
+input is never shuffled by group alone.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ def running_totals(df: DataFrame, groups: list[str], order: str, sums: list[str]
     if groups:
         # One small array of bucket edges per group, joined back on the group key.
         bounds = keyed.groupBy(*groups).agg(F.percentile_approx("_rt_key", probs, 10 * buckets).alias("_rt_bounds"))
-        keyed = keyed.join(bounds, groups, "left")
+        keyed = keyed.join(F.broadcast(bounds), groups, "left")
     else:
         edges = keyed.agg(F.percentile_approx("_rt_key", probs, 10 * buckets)).collect()[0][0] or []
         keyed = keyed.withColumn("_rt_bounds", F.array(*[F.lit(float(e)) for e in edges]).cast("array<double>"))
@@ -46,7 +48,7 @@ def running_totals(df: DataFrame, groups: list[str], order: str, sums: list[str]
     earlier = Window.partitionBy(*groups).orderBy("_rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_rt_bucket",
                             *[F.coalesce(F.sum(f"_rt_tot_{c}").over(earlier), F.lit(0)).alias(f"_rt_off_{c}") for c in sums])
-    joined = keyed.join(offsets, groups + ["_rt_bucket"], "inner")
+    joined = keyed.join(F.broadcast(offsets), groups + ["_rt_bucket"], "inner")
     within = Window.partitionBy(*groups, "_rt_bucket").orderBy("_rt_key").rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
     added = [(F.col(f"_rt_off_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(f"{prefix}{c}") for c in sums]

@@ -107,7 +107,12 @@ def group_income_means(apps: DataFrame, keys=("code_gender", "name_education_typ
 
 def with_income_gap(apps: DataFrame, keys=("code_gender", "name_education_type"),
                     value: str = "amt_income_total", name: str = "socdem_income_diff") -> DataFrame:
-    """Add group mean income minus own income; NULL when a key or the own income is NULL."""
+    """Add group mean income minus own income; NULL when a key or the own income is NULL.
+
+    The number of groups is not known in advance, so the join is left to adaptive execution:
+    it broadcasts the group means once their measured size is small, and otherwise splits a
+    skewed group's partition across tasks.
+    """
     means = group_income_means(apps, keys, value)
     joined = apps.join(means, list(keys), "left")
     cols = [c for c in apps.columns]

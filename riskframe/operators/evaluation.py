@@ -51,7 +51,8 @@ def balanced_folds(df: DataFrame, k: int = 5, key: str = "sk_id_curr", label: st
     counts = local.groupBy("_pid", label).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(label).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", label, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = local.join(offsets, ["_pid", label], "inner")
+    # One row per (partition, label): broadcast next to the rows.
+    ranked = local.join(F.broadcast(offsets), ["_pid", label], "inner")
     position = F.col("_offset") + (F.col("_mid") - F.col("_first"))
     return ranked.select(key, label, F.pmod(position, F.lit(k)).cast("int").alias("fold"))
 
@@ -99,7 +100,8 @@ def curve_points(scored: DataFrame) -> DataFrame:
     counts = score_counts(scored, with_all=False)
     cum = running_totals(counts, ["fold"], "score", ["c0", "c1"], descending=True, inclusive=True, prefix="ge_")
     totals = counts.groupBy("fold").agg(F.sum("c0").alias("n0"), F.sum("c1").alias("n1"))
-    return cum.join(totals, "fold")
+    # One row per fold: broadcast, so the points are not shuffled by fold alone.
+    return cum.join(F.broadcast(totals), "fold")
 
 
 def roc_curve(scored: DataFrame) -> DataFrame:

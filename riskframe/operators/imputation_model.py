@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from ..session import shared_dir
+
 # Boosting settings of the goods-price model.
 GOODS_PRICE_ROUNDS = 300
 GOODS_PRICE_LEARNING_RATE = 0.5
@@ -23,7 +25,11 @@ GOODS_PRICE_SEED = 42
 def regression_fill(df: DataFrame, target: str, exclude=("sk_id_curr", "target"),
                     rounds: int = GOODS_PRICE_ROUNDS, learning_rate: float = GOODS_PRICE_LEARNING_RATE,
                     seed: int = GOODS_PRICE_SEED, key: str = "sk_id_curr") -> DataFrame:
-    """Rows of ``key``, ``target`` (known values kept, gaps predicted) and ``imputed``."""
+    """Rows of ``key``, ``target`` (known values kept, gaps predicted) and ``imputed``.
+
+    Boosting checkpoints its state into the shared folder every few rounds.
+    """
+    shared_dir(df.sparkSession)
     features_num, features_str = [], []
     for f in df.schema.fields:
         if f.name in exclude or f.name == target:
