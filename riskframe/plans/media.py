@@ -37,7 +37,7 @@ def segmentation_scoring(spark: SparkSession, data_dir: str, output: str | None
     """Score each segmentation model; also write the image/mask pairing report next to it."""
     scenes = _scenes(spark, data_dir)
     target = output or fresh_output_dir(spark, "segmentation_scoring")
-    segmentation.pair_images_masks(scenes).write.mode("overwrite").parquet(f"{target}/pairing")
+    segmentation.pair_images_masks(scenes).write.mode("errorifexists").parquet(f"{target}/pairing")
     return segmentation.segmentation_scoring(scenes)
 
 

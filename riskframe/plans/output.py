@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import fresh_output_dir
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     df.write.mode(mode).parquet(path)
     return path
 

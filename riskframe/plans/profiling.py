@@ -91,8 +91,11 @@ def mean_credit_age_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export bureau_balance as header CSV (fixed column order, folder replaced) and return it
-    read back from the files."""
-    target = output or fresh_output_dir(spark, "csv_export")
+    """Export bureau_balance as header CSV in a fixed column order and return it read back from
+    the files. Without ``output`` the export goes to a folder this job creates and replaces;
+    a given ``output`` folder must not exist yet."""
+    own = output is None
+    target = fresh_output_dir(spark, "csv_export") if own else output
     balance = read_table(spark, data_dir, "bureau_balance")
-    return csv_io.export_and_read_back(spark, balance, target, ["sk_id_bureau", "months_balance", "status"])
+    return csv_io.export_and_read_back(spark, balance, target, ["sk_id_bureau", "months_balance", "status"],
+                                       replace=own)

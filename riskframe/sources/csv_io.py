@@ -1,7 +1,8 @@
 """Header CSV files: exporting tables and loading them back under a declared schema.
 
 Exports write the chosen columns in a fixed order with a header line, NULL as an empty field
-and quoting where a value needs it, replacing the target folder. The typed load reads CSV
+and quoting where a value needs it. An export replaces a folder only when asked to, and the
+export job only asks for that on a folder it created itself. The typed load reads CSV
 under a declared schema, fails on any value that does not fit its type, checks string widths
 and required columns in one aggregation, and only then replaces the target table, so a bad
 file never destroys the previous table.
@@ -38,9 +39,10 @@ class LoadRejected(ValueError):
     """The CSV breaks the declared types, widths or required columns; nothing was replaced."""
 
 
-def write_csv(df: DataFrame, path: str, columns) -> None:
-    """Write ``columns`` in this order as header CSV files, replacing the folder's contents."""
-    (df.select(*columns).write.mode("overwrite")
+def write_csv(df: DataFrame, path: str, columns, replace: bool = False) -> None:
+    """Write ``columns`` in this order as header CSV files; an existing folder is replaced only
+    with ``replace``, and is otherwise an error."""
+    (df.select(*columns).write.mode("overwrite" if replace else "errorifexists")
        .option("header", True).option("nullValue", "").option("escape", '"')
        .csv(path))
 
@@ -92,14 +94,18 @@ def load_typed_table(spark: SparkSession, csv_path: str, table_name: str, spec:
     written = spark.read.parquet(target).count()
     if written != csv_rows:
         raise LoadRejected(f"wrote {written} rows but the CSV has {csv_rows}")
-    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
+    if spark.catalog.tableExists(table_name):
+        if spark.catalog.getTable(table_name).tableType != "EXTERNAL":
+            raise LoadRejected(f"{table_name} is a managed table; only tables over loaded files are replaced")
+        # Dropping an external table removes the catalog entry only; earlier files stay.
+        spark.sql(f"DROP TABLE {table_name}")
     spark.catalog.createTable(table_name, path=target, source="parquet")
     return spark.table(table_name)
 
 
-def export_and_read_back(spark: SparkSession, df: DataFrame, path: str, columns) -> DataFrame:
+def export_and_read_back(spark: SparkSession, df: DataFrame, path: str, columns, replace: bool = False) -> DataFrame:
     """Write ``columns`` of ``df`` as header CSV at ``path`` and return the folder read back
     with the same column types."""
     fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    write_csv(df, path, columns)
+    write_csv(df, path, columns, replace)
     return read_csv(spark, path, [(c, fields[c]) for c in columns], strict=True)

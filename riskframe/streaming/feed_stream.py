@@ -1,11 +1,11 @@
 """The feed parser as a Structured Streaming query.
 
-Feed files arriving in a folder are read as a stream; every micro-batch is parsed with the
-same column expressions as the batch job and its bureau, point-of-sale and reject records are
-appended under ``output=<kind>/batch=<id>``. Progress lives in the checkpoint folder, so a
-restarted query resumes after the last committed batch. A batch that is replayed after a
-failure overwrites its own ``batch=<id>`` folders instead of appending again, so no record is
-written twice. Lines are independent, so late or out-of-order arrivals need no watermark.
+Feed files arriving in a folder are read as a stream and parsed with the same column
+expressions as the batch job; bureau, point-of-sale and reject records go to one Parquet file
+sink partitioned by ``output``. The file sink commits each micro-batch through its metadata
+log and the query keeps its progress in the checkpoint folder, so a restarted query resumes
+after the last committed batch and a replayed batch is never visible twice. Lines are
+independent, so late or out-of-order arrivals need no watermark.
 """
 
 from __future__ import annotations
@@ -23,13 +23,6 @@ FEED_SCHEMA = StructType([
 ])
 
 
-def _write_batch(output_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        outputs = feed.feed_outputs(batch)
-        outputs.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
-    return write
-
-
 def start_feed_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                       file_glob: str | None = None, files_per_trigger: int | None = None,
                       available_now: bool = True):
@@ -43,14 +36,15 @@ def start_feed_stream(spark: SparkSession, source_dir: str, output_dir: str, che
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    lines = reader.parquet(source_dir)
-    writer = lines.writeStream.foreachBatch(_write_batch(output_dir)).option("checkpointLocation", checkpoint_dir)
+    outputs = feed.feed_outputs(reader.parquet(source_dir))
+    writer = (outputs.writeStream.format("parquet").partitionBy("output")
+              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return writer.start(output_dir)
 
 
 def read_stream_output(spark: SparkSession, output_dir: str, kind: str) -> DataFrame:
-    """Rows of one output kind ('bureau', 'pos' or 'reject') written so far by the stream."""
+    """Rows of one output kind ('bureau', 'pos' or 'reject') committed so far by the stream."""
     outputs = spark.read.parquet(output_dir)
     select = {"bureau": feed.bureau_rows, "pos": feed.pos_rows, "reject": feed.reject_rows}[kind]
-    return select(outputs.drop("batch"))
+    return select(outputs)

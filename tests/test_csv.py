@@ -1,3 +1,5 @@
+import pytest
+
 from riskframe.plans import profiling as jobs
 
 
@@ -9,10 +11,22 @@ def test_csv_export_round_trip(spark, sf_dir):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, src.select(*back.columns).collect()))
 
 
-def test_csv_export_replaces_folder(spark, sf_dir, tmp_path):
+def test_csv_export_header_and_existing_folder(spark, sf_dir, tmp_path):
     target = str(tmp_path / "out")
-    jobs.csv_export(spark, sf_dir, target)
-    again = jobs.csv_export(spark, sf_dir, target)
-    assert again.count() == spark.read.parquet(f"{sf_dir}/bureau_balance.parquet").count()
+    back = jobs.csv_export(spark, sf_dir, target)
+    assert back.count() == spark.read.parquet(f"{sf_dir}/bureau_balance.parquet").count()
     header = open(next(p for p in (tmp_path / "out").iterdir() if p.name.endswith(".csv"))).readline().strip()
     assert header == "sk_id_bureau,months_balance,status"
+    # A folder the job did not create is never replaced.
+    with pytest.raises(Exception):
+        jobs.csv_export(spark, sf_dir, target)
+
+
+def test_csv_replace_of_own_folder(spark, sf_dir, tmp_path):
+    from riskframe.sources import csv_io
+
+    df = spark.read.parquet(f"{sf_dir}/bureau_balance.parquet")
+    target = str(tmp_path / "own")
+    csv_io.write_csv(df.limit(5), target, ["sk_id_bureau", "months_balance", "status"])
+    csv_io.write_csv(df, target, ["sk_id_bureau", "months_balance", "status"], replace=True)
+    assert spark.read.option("header", True).csv(target).count() == df.count()
