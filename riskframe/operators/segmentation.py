@@ -180,10 +180,11 @@ def _resize_udf(pixels: pd.Series, height: pd.Series, width: pd.Series, channels
     return pd.Series([bilinear_resize(p, h, w, c) for p, h, w, c in zip(pixels, height, width, channels)])
 
 
-def image_table_prepare(scenes: DataFrame) -> DataFrame:
-    """Every image resized to 256 x 256 by bilinear interpolation, RGB, channels first."""
+def image_table_prepare(scenes: DataFrame, size: int = TARGET_SIZE) -> DataFrame:
+    """Every image resized to 256 x 256 by bilinear interpolation, RGB, channels first; the
+    dimension columns describe the prepared pixels (256, 256, 3)."""
     img = images(scenes)
-    return img.select("stem", "height", "width", "channels",
+    return img.select("stem", F.lit(size).alias("height"), F.lit(size).alias("width"), F.lit(3).alias("channels"),
                       _resize_udf("pixels", "height", "width", "channels").alias("pixels"))
 
 

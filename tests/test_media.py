@@ -95,7 +95,12 @@ def test_resize_against_loops():
 
 def test_image_prepare_shape(spark, sf_dir):
     rows = jobs.image_table_prepare(spark, sf_dir).collect()
-    assert rows and all(len(r.pixels) == 3 * 256 * 256 for r in rows)
+    assert rows and all(len(r.pixels) == 3 * 256 * 256 and (r.height, r.width, r.channels) == (256, 256, 3) for r in rows)
+    scenes = pd.read_parquet(f"{sf_dir}/scene_arrays.parquet")
+    src = scenes[scenes.kind == "image"].iloc[0]
+    got = [r for r in rows if r.stem == src.stem][0]
+    expect = segmentation.bilinear_resize(src.pixels, src.height, src.width, src.channels)
+    assert np.allclose(np.asarray(got.pixels), expect)
 
 
 def test_collapse_example(spark):
