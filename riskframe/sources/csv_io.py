@@ -51,12 +51,23 @@ def ddl_schema(columns) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns)
 
 
-def read_csv(spark: SparkSession, path: str, columns, strict: bool = True, encoding: str = "UTF-8") -> DataFrame:
+# Spark decodes bytes that are not valid in the file's encoding to this character.
+REPLACEMENT_CHARACTER = "\ufffd"
+
+
+def read_csv(spark: SparkSession, path: str, columns, strict: bool = True, encoding: str = "UTF-8",
+             drop_invalid_bytes: bool = False) -> DataFrame:
     """Read header CSV under the declared (name, type) columns; with ``strict`` a value that
-    does not fit its type fails the read."""
-    return (spark.read.option("header", True).option("escape", '"').option("encoding", encoding)
-            .option("mode", "FAILFAST" if strict else "PERMISSIVE")
-            .schema(ddl_schema(columns)).csv(path))
+    does not fit its type fails the read. ``encoding`` is any Java charset name (for Latin-1
+    files, ``ISO-8859-1``); ``drop_invalid_bytes`` removes undecodable bytes from strings
+    instead of keeping them as replacement characters."""
+    df = (spark.read.option("header", True).option("escape", '"').option("encoding", encoding)
+          .option("mode", "FAILFAST" if strict else "PERMISSIVE")
+          .schema(ddl_schema(columns)).csv(path))
+    if not drop_invalid_bytes:
+        return df
+    return df.select(*[F.regexp_replace(F.col(n), REPLACEMENT_CHARACTER, "").alias(n) if t == "string" else F.col(n)
+                       for n, t in columns])
 
 
 def validate_table(df: DataFrame, widths: dict, required) -> dict:

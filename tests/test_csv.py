@@ -30,3 +30,16 @@ def test_csv_replace_of_own_folder(spark, sf_dir, tmp_path):
     csv_io.write_csv(df.limit(5), target, ["sk_id_bureau", "months_balance", "status"])
     csv_io.write_csv(df, target, ["sk_id_bureau", "months_balance", "status"], replace=True)
     assert spark.read.option("header", True).csv(target).count() == df.count()
+
+
+def test_csv_encodings(spark, tmp_path):
+    from riskframe.sources import csv_io
+
+    latin = tmp_path / "latin.csv"
+    latin.write_bytes("name,n\nJos\xe9,1\n".encode("latin-1"))
+    cols = [("name", "string"), ("n", "int")]
+    assert csv_io.read_csv(spark, str(latin), cols, encoding="ISO-8859-1").first().name == "José"
+    # Made-up bytes that are not valid UTF-8, for the test.
+    bad = tmp_path / "bad.csv"
+    bad.write_bytes(b"name,n\nab\xffc,2\n")
+    assert csv_io.read_csv(spark, str(bad), cols, drop_invalid_bytes=True).first().name == "abc"
