@@ -27,12 +27,6 @@ def clip_upper(c: str | Column, cap) -> Column:
     return F.when(x > cap, F.lit(cap)).otherwise(x)
 
 
-def null_if_equal(c: str | Column, value) -> Column:
-    """NULL where the column equals ``value`` exactly, the column otherwise."""
-    x = col(c)
-    return F.when(x == F.lit(value), F.lit(None)).otherwise(x)
-
-
 def null_if_above(c: str | Column, limit) -> Column:
     """NULL where the column exceeds ``limit``; NULL stays NULL."""
     x = col(c)

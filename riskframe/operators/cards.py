@@ -27,7 +27,6 @@ CARD_MEASURES = (
     "cnt_drawings_pos_current", "cnt_instalment_mature_cum", "sk_dpd", "sk_dpd_def",
 )
 MOMENT_AGGS = ("mean", "std", "var", "min", "max")
-ORDER_AGGS = ("first", "last")
 ALL_AGGS = ("mean", "std", "var", "first", "last", "min", "max")
 RECENT_MONTHS = -3
 
