@@ -52,8 +52,9 @@ def implied_monthly_rate(principal: Column, payment: Column, term: Column, steps
 
 
 def candidate_terms(principal: Column, payment: Column, count: int = 60) -> Column:
-    """Array of the ``count`` terms floor(S/A) .. floor(S/A) + count - 1."""
-    first = F.floor(principal.cast("double") / payment.cast("double")).cast("int")
+    """Array of the ``count`` terms floor(S/A) .. floor(S/A) + count - 1 (NULL when the first
+    term does not fit an integer)."""
+    first = F.floor(principal.cast("double") / payment.cast("double")).try_cast("int")
     return F.sequence(first, first + F.lit(count - 1))
 
 

@@ -97,3 +97,8 @@ def test_application_features_keeps_rows_and_columns(spark, sf_dir):
     apps = spark.read.parquet(f"{sf_dir}/applications.parquet")
     assert out.count() == apps.count()
     assert len(out.columns) == len(apps.columns) + 13
+
+
+def test_tiny_annuity_has_no_rate(spark):
+    df = spark.createDataFrame([(1, 1.0e6, 1.0e-6)], "sk_id_curr long, amt_credit double, amt_annuity double")
+    assert applicant.implied_interest_rate(df).collect()[0].amt_interest_rate is None
