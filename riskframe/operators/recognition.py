@@ -87,7 +87,7 @@ def text_recognition_scoring(outputs: DataFrame, alphabet: str = OCR_ALPHABET) -
         F.sum(F.levenshtein("collapsed_text", "label")).alias("_dist"),
         F.sum(F.length("label")).alias("_len"),
     ).select("model", "samples", "exact_matches", (F.col("exact_matches") / F.col("samples")).alias("accuracy"),
-             (F.col("_dist") / F.col("_len")).alias("char_error_rate"))
+             F.try_divide(F.col("_dist").cast("double"), F.col("_len")).alias("char_error_rate"))
 
 
 LABELS_FROM_PATHS_SQL = """

@@ -119,7 +119,8 @@ def cross_entropy(scenes: DataFrame) -> DataFrame:
     losses = pixel_losses(F.col("pixels"), F.col("channels"), F.col("truth"))
     per_image = paired.select("stem", "model", n.cast("bigint").alias("_n"),
                               F.aggregate(losses, F.lit(0.0), lambda a, x: a + x).alias("_loss"))
-    return per_image.select("stem", "model", F.col("_n").alias("pixels"), (F.col("_loss") / F.col("_n")).alias("mean_loss"))
+    return per_image.select("stem", "model", F.col("_n").alias("pixels"),
+                            F.try_divide(F.col("_loss"), F.col("_n")).alias("mean_loss"))
 
 
 def segmentation_scoring(scenes: DataFrame) -> DataFrame:
@@ -133,7 +134,8 @@ def segmentation_scoring(scenes: DataFrame) -> DataFrame:
                               F.aggregate(losses, F.lit(0.0), lambda a, x: a + x).alias("_loss"), hits.alias("_hits"))
     return per_image.groupBy("model").agg(
         F.count(F.lit(1)).alias("images"), F.sum("_n").alias("pixels"),
-        (F.sum("_loss") / F.sum("_n")).alias("cross_entropy"), (F.sum("_hits") / F.sum("_n")).alias("pixel_accuracy"))
+        F.try_divide(F.sum("_loss"), F.sum("_n")).alias("cross_entropy"),
+        F.try_divide(F.sum("_hits").cast("double"), F.sum("_n")).alias("pixel_accuracy"))
 
 
 def channel_normalize(scenes: DataFrame, means=CHANNEL_MEANS, stds=CHANNEL_STDS) -> DataFrame:
