@@ -4,10 +4,9 @@
 variance, first, last, minimum and maximum over all of the client's months, and the same
 aggregates over the last three months divided by their all-time values. Missing results are 0.
 
-Moment aggregates run as one hash aggregation. First and last need an order (month, then card
-id, then the smaller value on ties), which is kept in a struct; that aggregation is sort based,
-so it runs separately on a narrow projection and is joined back on the client key, which both
-sides are already partitioned by.
+First and last need an order (month, then card id, then the smaller value on ties), which is
+kept in a struct; struct buffers make the aggregation sort based. All 266 aggregates therefore
+run in that one aggregation: the table is scanned once and sorted once, and no join is needed.
 """
 
 from __future__ import annotations
@@ -83,34 +82,27 @@ def recent_ratio(card_balance: DataFrame, measure: str = "amt_balance", aggs=("m
 def card_features(card_balance: DataFrame, measures=CARD_MEASURES) -> DataFrame:
     """The wide per-client card table: 7 aggregates and 7 recent ratios for each measure."""
     recent = F.col("months_balance") >= RECENT_MONTHS
-    moment_aggs = []
+    aggs = []
     for m in measures:
         v = F.col(m).cast("double")
         for a in MOMENT_AGGS:
-            moment_aggs.append(_moment(a, v).alias(f"{m}_{a}"))
-            moment_aggs.append(_moment(a, F.when(recent, v)).alias(f"{m}_{a}__recent"))
-    moments = card_balance.groupBy("sk_id_curr").agg(*moment_aggs)
-
-    order_aggs = []
-    for m in measures:
-        v = F.col(m).cast("double")
-        order_aggs += [
+            aggs.append(_moment(a, v).alias(f"{m}_{a}"))
+            aggs.append(_moment(a, F.when(recent, v)).alias(f"{m}_{a}__recent"))
+        aggs += [
             _first(v).alias(f"{m}_first"),
             _first(v, recent).alias(f"{m}_first__recent"),
             _last(v).alias(f"{m}_last"),
             _last(v, recent).alias(f"{m}_last__recent"),
         ]
-    narrow = card_balance.select("sk_id_curr", "months_balance", "sk_id_prev", *measures)
-    ordered = narrow.groupBy("sk_id_curr").agg(*order_aggs)
-
-    joined = moments.join(ordered, "sk_id_curr", "inner")
+    per_client = card_balance.select("sk_id_curr", "months_balance", "sk_id_prev", *measures).groupBy(
+        "sk_id_curr").agg(*aggs)
     base_cols, ratio_cols = [], []
     for m in measures:
         for a in ALL_AGGS:
             base = F.col(f"{m}_{a}")
             base_cols.append(F.coalesce(base, F.lit(0.0)).alias(f"{m}_{a}"))
             ratio_cols.append(divide_or_zero(F.col(f"{m}_{a}__recent"), base).alias(f"{m}_{a}_recent_ratio"))
-    return joined.select("sk_id_curr", *base_cols, *ratio_cols)
+    return per_client.select("sk_id_curr", *base_cols, *ratio_cols)
 
 
 CARD_FIRST_LAST_SQL = """

@@ -62,3 +62,8 @@ def test_rank_statistics_do_not_window_whole_columns(spark, sf_dir, name):
 def test_window_check_sees_unpartitioned_windows(spark, sf_dir):
     # The ROC band's area is a window over its 100 grid rows, which has no partition key.
     assert _unpartitioned_windows(evaluation.mean_roc_band(spark, sf_dir))
+
+
+def test_card_features_scan_the_card_table_once(spark, sf_dir):
+    plan = _plan(credit.card_features(spark, sf_dir))
+    assert len([l for l in plan.splitlines() if "FileScan parquet" in l and "credit_card_balance" in l]) == 1
