@@ -2,11 +2,13 @@
 
 Every profile is one aggregation pass producing one row of statistics per table, which is
 then turned into one row per column with ``inline`` (no per-column passes). Key audits
-pre-aggregate the child keys before joining, so a hot key costs one row per partition.
+pre-aggregate the keys before joining, so a hot key costs one row per partition.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, ByteType, DoubleType, FloatType, IntegerType, LongType,
@@ -45,21 +47,38 @@ def key_audit(df: DataFrame, table: str, column: str) -> DataFrame:
     )
 
 
-def orphan_audit(child: DataFrame, child_table: str, column: str, parent: DataFrame,
-                 parent_table: str, parent_column: str | None = None) -> DataFrame:
-    """Child rows whose non-null key has no parent row: row and distinct key counts."""
-    parent_column = parent_column or column
-    per_key = child.groupBy(F.col(column).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    parents = parent.select(F.col(parent_column).alias("k")).where(F.col("k").isNotNull()).distinct() \
-        .withColumn("_has_parent", F.lit(True))
-    joined = per_key.join(parents, "k", "left")
+def orphan_audits(spark: SparkSession, tables: dict, references) -> DataFrame:
+    """For every (child table, child column, parent table) reference: child rows, rows whose
+    non-null key has no parent row, and distinct such keys.
+
+    Each child table is scanned once: its key columns are stacked into (reference, key) rows
+    and counted per key (a hot key costs one row per partition). Parent keys of all parents
+    are gathered once and joined to the counted keys in a single join.
+    """
+    children = []
+    for child in dict.fromkeys(c for c, _, _ in references):
+        refs = [(col, parent) for c, col, parent in references if c == child]
+        entries = F.array(*[F.struct(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
+                                     F.lit(parent).alias("parent_table"), F.col(col).cast("bigint").alias("k"))
+                            for col, parent in refs])
+        children.append(tables[child].select(F.inline(entries)))
+    stacked = reduce(lambda a, b: a.unionByName(b), children)
+    per_key = stacked.groupBy("child_table", "child_column", "parent_table", "k").agg(F.count(F.lit(1)).alias("n"))
+    parent_keys = reduce(lambda a, b: a.unionByName(b), [
+        tables[parent].select(F.lit(parent).alias("parent_table"), F.col(col).cast("bigint").alias("k"))
+        for parent, col in dict.fromkeys((p, c) for _, c, p in references)
+    ]).where(F.col("k").isNotNull()).distinct().withColumn("_has_parent", F.lit(True))
+    joined = per_key.join(parent_keys, ["parent_table", "k"], "left")
     orphan = F.col("k").isNotNull() & F.col("_has_parent").isNull()
-    return joined.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("child_rows"),
+    counts = joined.groupBy("child_table", "child_column", "parent_table").agg(
+        F.sum("n").cast("bigint").alias("child_rows"),
         F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.count(F.when(orphan, F.lit(1))).alias("orphan_keys"),
-    ).select(F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
-             F.lit(parent_table).alias("parent_table"), "child_rows", "orphan_rows", "orphan_keys")
+        F.count(F.when(orphan, F.lit(1))).alias("orphan_keys"))
+    # Every reference gets a row, also when its child table is empty.
+    wanted = spark.createDataFrame(list(references), "child_table string, child_column string, parent_table string")
+    return wanted.join(counts, ["child_table", "child_column", "parent_table"], "left").select(
+        "child_table", "child_column", "parent_table",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("child_rows", "orphan_rows", "orphan_keys")])
 
 
 def _type_expr(field, i: int):

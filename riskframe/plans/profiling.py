@@ -36,11 +36,10 @@ def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames = []
-    for child, key, parent in profiling.FOREIGN_KEYS:
-        frames.append(profiling.orphan_audit(read_table(spark, data_dir, child), child, key,
-                                             read_table(spark, data_dir, parent), parent))
-    return _union(frames)
+    """Child rows whose client or loan key has no parent row, for every reference between the credit tables."""
+    names = {t for c, _, p in profiling.FOREIGN_KEYS for t in (c, p)}
+    tables = {t: read_table(spark, data_dir, t) for t in names}
+    return profiling.orphan_audits(spark, tables, profiling.FOREIGN_KEYS)
 
 
 def storage_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
