@@ -88,3 +88,14 @@ def test_goods_price_imputation_laws(spark, small_dir):
     assert joined.where("orig IS NOT NULL AND orig != amt_goods_price").count() == 0
     assert joined.where("imputed != (orig IS NULL)").count() == 0
     assert out.count() == apps.count()
+
+
+def test_model_matrix_names_stay_unique(spark):
+    # Made-up categories whose cleaned names collide, for the test.
+    df = spark.createDataFrame([(1, 0, "A-B"), (2, 1, "A B"), (3, 0, "a_b"), (4, 1, "C")],
+                               "sk_id_curr long, target int, kind string")
+    m = encoding.ModelMatrix.fit(df)
+    names = m.feature_names()
+    assert len(names) == len(set(names)) == 3
+    out = m.transform(df)
+    assert sorted(out.columns) == sorted(["sk_id_curr", "target"] + names)
