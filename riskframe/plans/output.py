@@ -8,6 +8,7 @@ from ..session import fresh_output_dir
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write ``df`` as Parquet at ``path``; an existing path is an error unless ``mode`` says otherwise."""
     df.write.mode(mode).parquet(path)
     return path
 

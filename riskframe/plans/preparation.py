@@ -21,49 +21,59 @@ def _apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentinel_outlier_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placeholders and implausible values to NULL, caps applied, missing-bureau flag added."""
     apps = _apps(spark, data_dir)
     cleaned = cleaning.clean_sentinels_and_outliers(apps, ["code_gender", "organization_type"])
     return cleaned.select(*SENTINEL_OUTPUT)
 
 
 def occupation_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupation, organisation and employment days filled by income type, then default occupation."""
     return cleaning.occupation_fill(_apps(spark, data_dir)).select(
         "sk_id_curr", "occupation_type", "organization_type", "days_employed")
 
 
 def mode_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score, bureau-request, social-circle and car-age gaps filled with each column's mode."""
     cols = list(cleaning.MODE_FILL_COLUMNS)
     apps = _apps(spark, data_dir).select("sk_id_curr", *cols)
     return cleaning.mode_fill(apps, cols)
 
 
 def median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """External score 3 and annuity gaps filled with each column's exact median."""
     cols = list(cleaning.MEDIAN_FILL_COLUMNS)
     apps = _apps(spark, data_dir).select("sk_id_curr", *cols)
     return cleaning.median_fill(apps, cols)
 
 
 def goods_price_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing goods prices predicted by a boosted regression trained on known prices."""
     return imputation_model.regression_fill(_apps(spark, data_dir), "amt_goods_price")
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Application weekday as 0/1 columns, the first sorted category dropped."""
     return encoding.one_hot_encode(_apps(spark, data_dir), "weekday_appr_process_start", encoding.WEEKDAY_ORDER)
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Family status and housing type as positions among their sorted values."""
     return encoding.label_encode(_apps(spark, data_dir), ["name_family_status", "name_housing_type"])
 
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Education level and weekday as positions in their natural order."""
     return encoding.ordinal_encode(_apps(spark, data_dir))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income, credit and annuity standardised after filling gaps with 0."""
     return encoding.standard_scale(_apps(spark, data_dir))
 
 
 def auto_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every string column encoded by ordinal, label or one-hot encoding chosen per column."""
     return encoding.auto_encode(_apps(spark, data_dir))
 
 

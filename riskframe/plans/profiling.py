@@ -28,10 +28,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applications column: position, type, row, non-null and null counts."""
     return profiling.column_profile(read_table(spark, data_dir, "applications"))
 
 
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per intended key: rows, NULL keys, distinct keys, repeated keys and whether it is unique."""
     return _union([profiling.key_audit(read_table(spark, data_dir, t), t, c) for t, c in PRIMARY_KEYS])
 
 
@@ -43,10 +45,12 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storage_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applications column: the narrowest SQL storage type and nullability."""
     return profiling.storage_types(read_table(spark, data_dir, "applications")).drop("position")
 
 
 def table_definitions(spark: SparkSession, data_dir: str, tables=CREDIT_TABLES) -> DataFrame:
+    """CREATE TABLE text for each credit table from its inferred storage types."""
     frames = [profiling.table_definition(profiling.storage_types(read_table(spark, data_dir, t)), t) for t in tables]
     return _union(frames)
 
@@ -57,35 +61,43 @@ def schema_from_profile(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def dictionary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per applications column: every matching data-dictionary description."""
     apps = read_table(spark, data_dir, "applications")
     return profiling.dictionary_lookup(spark, apps.columns, read_table(spark, data_dir, "field_descriptions"))
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per string column of applications: its sorted distinct values and their number."""
     return profiling.distinct_values(read_table(spark, data_dir, "applications"))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five bureau loans with the smallest loan ids."""
     return reports.preview_rows(read_table(spark, data_dir, "bureau"))
 
 
 def gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications per gender value."""
     return reports.gender_counts(read_table(spark, data_dir, "applications"))
 
 
 def mean_applicant_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean applicant age in whole years."""
     return reports.mean_applicant_age(read_table(spark, data_dir, "applications"))
 
 
 def higher_education_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of applications per education level in percent, largest first."""
     return reports.higher_education_share(read_table(spark, data_dir, "applications"))
 
 
 def contract_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier applications per contract type, most common first."""
     return reports.contract_type_counts(read_table(spark, data_dir, "previous_applications"))
 
 
 def mean_credit_age_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean time since bureau credits were opened, in whole months."""
     return reports.mean_credit_age_months(read_table(spark, data_dir, "bureau"))
 
 
