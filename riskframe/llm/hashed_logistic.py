@@ -21,22 +21,28 @@ def character_grams(data: bytes, sizes: tuple[int, ...]) -> np.ndarray:
 class HashedLogistic:
     """Probability that an example is positive, from the mean weight of its features.
 
-    Four fifths of the examples fit the weights, the others the two calibration terms. Without examples of both
-    kinds every probability is the share of positive ones (0.5 if there are none at all).
+    A fifth of the examples is held back for the two calibration terms. With ``folds``, for small samples, every
+    example takes a turn at that and the weights are then fitted on all. Without examples of both kinds every
+    probability is the share of positive ones (0.5 if there are none at all).
     """
 
-    def __init__(self, features: list[np.ndarray], positive: list[bool], rounds: int = 150):
+    def __init__(self, features: list[np.ndarray], positive: list[bool], rounds: int = 150, folds: int = 0):
         target = np.array(positive, float)
         self.weights, self.scale, self.shift = np.zeros(SLOTS, np.float32), 1.0, 0.0
         share = (target.sum() + 0.5) / (len(target) + 1)
         if len(set(positive)) < 2:
             self.shift = float(np.log(share / (1 - share)))
             return
-        order = np.random.default_rng(0).permutation(len(target))
-        held = np.zeros(len(target), bool)
-        held[order[::5]] = True
-        self._fit([f for f, h in zip(features, held) if not h], target[~held], rounds)
-        self._calibrate(np.array([self.raw(f) for f, h in zip(features, held) if h]), target[held])
+        turn = np.random.default_rng(0).permutation(len(target)) % (folds or 5)
+        raw = np.zeros(len(target))
+        for fold in range(folds or 1):
+            self._fit([f for f, t in zip(features, turn) if t != fold], target[turn != fold], rounds)
+            for i in np.flatnonzero(turn == fold):
+                raw[i] = self.raw(features[i])
+        if folds:
+            self._fit(features, target, rounds)
+        used = turn < (folds or 1)
+        self._calibrate(raw[used], target[used])
 
     def _fit(self, features: list[np.ndarray], target: np.ndarray, rounds: int) -> None:
         pairs = [np.unique(f, return_counts=True) for f in features]
@@ -52,6 +58,7 @@ class HashedLogistic:
             slope = np.bincount(slots, values * error[rows], len(used)) + 1e-9 * weights
             first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
             weights -= 0.5 * (first / (1 - 0.9 ** i)) / (np.sqrt(second / (1 - 0.99 ** i)) + 1e-8)
+        self.weights[:] = 0
         self.weights[used] = weights
 
     def _calibrate(self, raw: np.ndarray, target: np.ndarray) -> None:
