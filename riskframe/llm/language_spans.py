@@ -8,8 +8,10 @@ change of language costs a penalty, and the language with most letters names the
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ TRAINING_TEXTS = 400
 SWITCH_PENALTY = 8.0
 #: A language may write words of a script that holds at least this share of its trigrams.
 SCRIPT_SHARE = 0.01
+#: Texts where every language has a smaller share of the letters are in none of them.
+LEAST_SHARE = 0.3
 UNKNOWN = "und"
 
 _SLOTS = 1 << 16
@@ -172,6 +176,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return add_computed(docs, ["text"], "lang_pred string, score double, spans array<struct<lang string, words int>>", predict)
 
 
+def keep_identified(docs: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language of its labelled rows, with all their columns.
+
+    Texts without a letter go, and those where no language has ``least_share`` of the letters. If no row
+    is labelled there is nothing to compare with, and all texts with a letter stay.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(fit_language_model(docs))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            if model.value.languages:
+                names, shares, _ = model.value.predict(texts)
+                kept = [n != UNKNOWN and s >= least_share for n, s in zip(names, shares)]
+            else:
+                kept = [has_letter(t) for t in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def _held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
