@@ -28,7 +28,9 @@ LEAST_SHARE = 0.3
 UNKNOWN = "und"
 
 _SLOTS = 1 << 16
-_CHUNK_BYTES = 16 << 20
+#: Characters whose words are labelled, and scored, at a time.
+_PATH_CHARACTERS = 12 << 20
+_SCORE_CHARACTERS = 1 << 20
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 _LETTER = re.compile(r"[^\W\d_]")
 #: First UTF-8 bytes at which another range of scripts begins: Latin, Greek, Cyrillic, Hebrew and Armenian, Arabic, Indic and Southeast Asian, kana, Han, Hangul, others.
@@ -87,15 +89,20 @@ class LanguageModel:
 
     def labels(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, letters and language number of each word of ``texts``."""
-        letters, ends = _letters(texts)
-        starts, sizes, scores = self._word_scores(letters)
-        text = np.searchsorted(ends, starts, side="right")
-        return text, sizes, best_path(scores, np.bincount(text, minlength=len(texts)), SWITCH_PENALTY)
+        owners, sizes, scores = [], [], []
+        for first, last in _chunks(texts, _SCORE_CHARACTERS):
+            letters, ends = _letters(texts[first:last])
+            starts, own, found = self._word_scores(letters)
+            owners.append(np.searchsorted(ends, starts, side="right").astype(np.int32) + first)
+            sizes.append(own.astype(np.int32))
+            scores.append(found)
+        text = np.concatenate(owners)
+        return text, np.concatenate(sizes), best_path(np.concatenate(scores), np.bincount(text, minlength=len(texts)), SWITCH_PENALTY)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[list[dict]]]:
         """For each text its language, the share of letters in it, and its runs of words in one language."""
         names, shares, spans = [], [], []
-        for first, last in _chunks(texts):
+        for first, last in _chunks(texts, _PATH_CHARACTERS):
             part = texts[first:last]
             text, sizes, found = self.labels(part)
             letters = np.bincount(text * len(self.languages) + found, sizes, len(part) * len(self.languages)).reshape(len(part), -1)
@@ -111,11 +118,12 @@ class LanguageModel:
         return names, shares, spans
 
 
-def _chunks(texts: list[str | None]) -> list[tuple[int, int]]:
+def _chunks(texts: list[str | None], characters: int) -> list[tuple[int, int]]:
+    """Ranges of ``texts`` with about so many characters each."""
     edges, size = [0], 0
     for i, text in enumerate(texts, 1):
         size += len(text or "")
-        if size >= _CHUNK_BYTES or i == len(texts):
+        if size >= characters or i == len(texts):
             edges.append(i)
             size = 0
     return list(zip(edges, edges[1:]))
