@@ -54,7 +54,7 @@ def _cuts(spark: SparkSession, sized: DataFrame, budgets: dict[str | None, float
     above = 63
     for shift in HASH_SHIFTS:
         frame = spark.createDataFrame([(s, p, r) for s, (p, r, _) in state.items()], "source string, range long, room double")
-        inside = sized.join(frame, sized["source"].eqNullSafe(frame["source"])).drop(frame["source"])
+        inside = sized.join(F.broadcast(frame), sized["source"].eqNullSafe(frame["source"])).drop(frame["source"])
         inside = inside.where(F.shiftright("hash", above) == F.col("range")) if above < 63 else inside
         ranges = inside.groupBy("source", "room", F.shiftright("hash", shift).alias("range")).agg(
             F.sum("size").alias("size"), F.min("hash").alias("first"), F.max("hash").alias("last"))
@@ -113,7 +113,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights=SOURCE_WEIGHTS, mo
     """
     plan = mixing_plan(spark, docs, weights, most_copies).withColumnRenamed("source", "plan_source")
     docs = docs.select("doc_id", "text", "source", word_count().alias("size"))
-    return docs.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).select(
+    # One row for each source, all of which have been on the driver.
+    return docs.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("plan_source"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * _copies(F.col("copies"), F.col("cuts"), F.col("size"))).alias("taken"))
 
 
@@ -121,7 +122,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, weights=SOURCE_WEIGHTS
     """The rows of ``docs`` with all their columns, each as often as the mix has it."""
     plan = mixing_plan(spark, docs, weights, most_copies)
     plan = plan.select(F.col("source").alias("_source"), F.col("copies").alias("_copies"), F.col("cuts").alias("_cuts"))
-    mixed = docs.join(plan, docs["source"].eqNullSafe(plan["_source"]))
+    mixed = docs.join(F.broadcast(plan), docs["source"].eqNullSafe(plan["_source"]))
     times = _copies(F.col("_copies"), F.col("_cuts"), word_count())
     return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
 
