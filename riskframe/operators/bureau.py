@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import count_where, divide_or_zero
 
-# A pivot turns each value into columns; refuse vocabularies too large for one wide row.
-MAX_PIVOT_VALUES = 500
-
 
 def _overdue_aggs():
     active = F.col("credit_active") == "Active"
@@ -48,13 +45,21 @@ def column_suffix(value: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", value.strip().lower()).strip("_") or "blank"
 
 
-def credit_type_vocabulary(bureau: DataFrame, limit: int = MAX_PIVOT_VALUES) -> list[str]:
-    """Sorted distinct credit types; fails when there are more than ``limit`` of them."""
-    rows = bureau.where(F.col("credit_type").isNotNull()).select("credit_type").distinct().limit(limit + 1).collect()
-    values = sorted(r[0] for r in rows)
-    if len(values) > limit:
-        raise ValueError(f"credit_type has more than {limit} distinct values; refusing to pivot")
-    return values
+def unique_names(names) -> list[str]:
+    """``names`` in their order, with a number added to those that came before."""
+    out: list[str] = []
+    for name in names:
+        unique, i = name, 1
+        while unique in out:
+            i += 1
+            unique = f"{name}_{i}"
+        out.append(unique)
+    return out
+
+
+def credit_type_vocabulary(bureau: DataFrame) -> list[str]:
+    """Sorted distinct credit types."""
+    return sorted(r[0] for r in bureau.where(F.col("credit_type").isNotNull()).select("credit_type").distinct().collect())
 
 
 def bureau_features(bureau: DataFrame, credit_types: list[str] | None = None) -> DataFrame:
@@ -65,9 +70,7 @@ def bureau_features(bureau: DataFrame, credit_types: list[str] | None = None) ->
     The type list is fitted once (or passed in) and shared by all three families of columns.
     """
     types = credit_types if credit_types is not None else credit_type_vocabulary(bureau)
-    suffixes = [column_suffix(t) for t in types]
-    if len(set(suffixes)) != len(suffixes):
-        raise ValueError(f"credit types collide after renaming: {types}")
+    suffixes = unique_names(column_suffix(t) for t in types)
     ctype = F.col("credit_type")
     aggs = _overdue_aggs()
     for t, s in zip(types, suffixes):

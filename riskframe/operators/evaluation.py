@@ -81,10 +81,10 @@ def auc_from_counts(counts: DataFrame, groups=("fold",)) -> DataFrame:
     """AUC per group: P(score of a class-1 row > score of a class-0 row), ties counting half."""
     below = running_totals(counts, list(groups), "score", ["c0"], prefix="below_")
     agg = below.groupBy(*groups).agg(
-        F.sum(F.col("c1") * (F.col("below_c0") + F.col("c0") / 2.0)).alias("_u"),
+        F.sum(F.col("c1").cast("double") * (F.col("below_c0") + F.col("c0") / 2.0)).alias("_u"),
         F.sum("c0").alias("n0"), F.sum("c1").alias("n1"))
     return agg.select(*groups, F.when((F.col("n0") > 0) & (F.col("n1") > 0),
-                                      F.col("_u") / (F.col("n0") * F.col("n1"))).alias("auc"))
+                                      F.col("_u") / (F.col("n0").cast("double") * F.col("n1"))).alias("auc"))
 
 
 def _restore_all(df: DataFrame, col: str = "fold") -> DataFrame:

@@ -35,6 +35,13 @@ BUREAU_TABLE = {
 }
 
 
+# A NULL is an empty field and an empty text is "", spaces are kept, and quoted values may hold line breaks.
+CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "", "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# The reader stands this character in for an empty field, so that "" remains a text of its own.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0001", "emptyValue": "", "multiLine": "true"}
+
+
 class LoadRejected(ValueError):
     """The CSV breaks the declared types, widths or required columns; nothing was replaced."""
 
@@ -43,8 +50,7 @@ def write_csv(df: DataFrame, path: str, columns, replace: bool = False) -> None:
     """Write ``columns`` in this order as header CSV files; an existing folder is replaced only
     with ``replace``, and is otherwise an error."""
     (df.select(*columns).write.mode("overwrite" if replace else "errorifexists")
-       .option("header", True).option("nullValue", "").option("escape", '"')
-       .csv(path))
+       .options(**CSV_OPTIONS).csv(path))
 
 
 def ddl_schema(columns) -> str:
@@ -61,7 +67,7 @@ def read_csv(spark: SparkSession, path: str, columns, strict: bool = True, encod
     does not fit its type fails the read. ``encoding`` is any Java charset name (for Latin-1
     files, ``ISO-8859-1``); ``drop_invalid_bytes`` removes undecodable bytes from strings
     instead of keeping them as replacement characters."""
-    df = (spark.read.option("header", True).option("escape", '"').option("encoding", encoding)
+    df = (spark.read.options(**CSV_READ_OPTIONS).option("encoding", encoding)
           .option("mode", "FAILFAST" if strict else "PERMISSIVE")
           .schema(ddl_schema(columns)).csv(path))
     if not drop_invalid_bytes:
@@ -97,7 +103,7 @@ def load_typed_table(spark: SparkSession, csv_path: str, table_name: str, spec:
     if broken:
         raise LoadRejected(f"rule violations: {broken}")
     as_text = StructType([StructField(name, StringType()) for name, _ in columns])
-    csv_rows = spark.read.option("header", True).option("escape", '"').schema(as_text).csv(csv_path).count()
+    csv_rows = spark.read.options(**CSV_READ_OPTIONS).schema(as_text).csv(csv_path).count()
     if csv_rows != counts["rows"]:
         raise LoadRejected(f"loaded {counts['rows']} rows but the CSV has {csv_rows}")
     target = f"{location.rstrip('/')}/{table_name}-{uuid.uuid4().hex}"
