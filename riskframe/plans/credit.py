@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import bureau, cards, history, instalments, relational
+from ..operators import bureau, cards, earlier_loans, history, instalments, relational
 from ..sources.tables import read_table
 from .output import persist_result
 
@@ -68,3 +68,11 @@ def client_feature_table(spark: SparkSession, data_dir: str, output: str | None
         instalments.payment_behaviour(read_table(spark, data_dir, "installments_payments")),
     ]
     return persist_result(spark, relational.join_feature_blocks(blocks), "client_feature_table", output)
+
+
+def pos_cash_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return earlier_loans.pos_cash_features(read_table(spark, data_dir, "pos_cash_balance"))
+
+
+def previous_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return earlier_loans.previous_application_features(read_table(spark, data_dir, "previous_applications"))

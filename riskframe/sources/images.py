@@ -43,6 +43,9 @@ def image_manifest(spark: SparkSession, folder: str, pattern: str = "*.png") ->
 def _bgr_bytes_to_rgb(data: pd.Series, channels: pd.Series) -> pd.Series:
     out = []
     for raw, c in zip(data, channels):
+        if c < 1:  # not an image
+            out.append(None)
+            continue
         px = np.frombuffer(raw, dtype=np.uint8).reshape(-1, c).astype(np.float32)
         if c >= 3:
             px[:, :3] = px[:, [2, 1, 0]]
@@ -52,9 +55,11 @@ def _bgr_bytes_to_rgb(data: pd.Series, channels: pd.Series) -> pd.Series:
 
 def image_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every image below ``folder``: stem, path, height, width, channels and pixels in
-    row-major (height, width, channel) order, RGB for colour images."""
-    imgs = spark.read.format("image").option("dropInvalid", True).option("recursiveFileLookup", "true").load(folder)
+    row-major (height, width, channel) order, RGB for colour images. A file that can't be decoded
+    keeps its row, with NULL measures and pixels and a ``reason``."""
+    imgs = spark.read.format("image").option("dropInvalid", False).option("recursiveFileLookup", "true").load(folder)
     i = F.col("image")
+    measures = [F.when(c > 0, c).alias(n) for c, n in ((i.height, "height"), (i.width, "width"), (i.nChannels, "channels"))]
     return imgs.select(
-        _stem(i.origin).alias("stem"), i.origin.alias("path"), i.height.alias("height"), i.width.alias("width"),
-        i.nChannels.alias("channels"), _bgr_bytes_to_rgb(i.data, i.nChannels).alias("pixels"))
+        _stem(i.origin).alias("stem"), i.origin.alias("path"), *measures, _bgr_bytes_to_rgb(i.data, i.nChannels).alias("pixels"),
+        F.when(i.nChannels < 1, F.lit("not a readable image")).alias("reason"))

@@ -142,3 +142,11 @@ def test_recognition_scoring_against_python(spark, sf_dir):
     enc = jobs.sequence_encode(spark, sf_dir).collect()
     labels = {r.sample_id: r.label for r in jobs.labels_from_paths(spark, sf_dir).collect()}
     assert all(r.decoded == labels[r.sample_id] for r in enc) and all(0 not in r.ids for r in enc)
+
+
+def test_unreadable_image_keeps_its_row(spark, tmp_path):
+    """The file is made up for the test."""
+    from riskframe.sources.images import image_file_scan
+    (tmp_path / "broken.png").write_bytes(b"not an image")
+    row = image_file_scan(spark, str(tmp_path)).first()
+    assert (row.stem, row.height, row.pixels, row.reason) == ("broken", None, None, "not a readable image")
