@@ -10,13 +10,14 @@ passes over the (filtered) column; the number of rounds grows with log(distinct
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COLLECT_LIMIT = 100_000
 BUCKETS = 1000
-MAX_ROUNDS = 12
 
 
 def _in_range(v, lo, hi):
@@ -33,7 +34,7 @@ def order_statistic(values: DataFrame, rank: int, column: str = "v") -> float:
     v = F.col(column)
     lo = hi = None
     offset = 0  # values below ``lo``
-    for _ in range(MAX_ROUNDS):
+    while True:
         sub = values.where(_in_range(v, lo, hi))
         distinct = sub.select(F.approx_count_distinct(v, 0.05)).collect()[0][0]
         if distinct <= COLLECT_LIMIT:
@@ -42,7 +43,16 @@ def order_statistic(values: DataFrame, rank: int, column: str = "v") -> float:
         bounds = sub.select(F.percentile_approx(v, probs, 10 * BUCKETS)).collect()[0][0]
         cuts = sorted(set(b for b in bounds if (lo is None or b > lo) and (hi is None or b < hi)))
         if not cuts:
-            break
+            # Almost all rows hold one value: count it on its own, then go on below or above it.
+            heavy = bounds[len(bounds) // 2]
+            below, equal = sub.agg(F.count(F.when(v < heavy, 1)), F.count(F.when(v == heavy, 1))).first()
+            if offset <= rank - below < offset + equal:
+                return heavy
+            if rank < offset + below:
+                hi = heavy
+            else:
+                lo, offset = math.nextafter(heavy, math.inf), offset + below + equal
+            continue
         splits = [lo if lo is not None else float("-inf")] + cuts + [hi if hi is not None else float("inf")]
         bucketed = Bucketizer(splits=splits, inputCol=column, outputCol="_bucket").transform(sub)
         counts = dict(bucketed.groupBy("_bucket").count().collect())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.ranks import running_totals
+from ..plans.output import persist_result
 
 HOLDOUT_SEED = 42
 FOLD_SEED = 42
@@ -48,6 +49,8 @@ def balanced_folds(df: DataFrame, k: int = 5, key: str = "sk_id_curr", label: st
     ordered = keyed.repartitionByRange(parts, label, "_h", key).sortWithinPartitions(label, "_h", key)
     # Within a partition, ids increase in sorted order and rows of one label are contiguous.
     local = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    # Written once, so that the counts and the rows see the same partitions.
+    local = persist_result(df.sparkSession, local.drop("_h"), "fold-order")
     counts = local.groupBy("_pid", label).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(label).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", label, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -38,3 +38,25 @@ def test_large_and_look_alike_vocabularies(spark, monkeypatch):
                                         "0D AS amt_credit_max_overdue", "0D AS amt_credit_sum_overdue", "1D AS amt_credit_sum")
     row = bureau.bureau_features(loans).first()
     assert row.cnt_car_loan == row.cnt_car_loan_2 == row.cnt_type_501 == 1
+
+
+def test_median_of_a_column_with_one_heavy_value(spark, monkeypatch):
+    from riskframe.functions import quantiles
+    monkeypatch.setattr(quantiles, "COLLECT_LIMIT", 5)
+    values = [7.0] * 5_000 + [float(i) for i in range(100, 160)] + [float(-i) for i in range(1, 40)]
+    frame = spark.createDataFrame([(v,) for v in values], "v double")
+    ordered = sorted(values)
+    assert quantiles.exact_median(frame, "v") == 7.0
+    assert [quantiles.order_statistic(frame, r) for r in (0, 38, 5_050, 5_098)] == [ordered[r] for r in (0, 38, 5_050, 5_098)]
+
+
+def test_folds_are_balanced_without_exchange_reuse(spark):
+    apps = spark.range(20_001).selectExpr("id AS sk_id_curr", "CAST(id % 7 = 0 AS int) AS target")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        sizes = evaluation.balanced_folds(apps, k=5).groupBy("target", "fold").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    for target in (0, 1):
+        own = [r["count"] for r in sizes if r.target == target]
+        assert len(own) == 5 and max(own) - min(own) <= 1
