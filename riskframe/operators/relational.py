@@ -30,3 +30,18 @@ def join_feature_blocks(blocks: list[DataFrame], key: str = "sk_id_curr", fill:
     return joined.select(key, *[F.coalesce(F.col(c), F.lit(fill).cast(joined.schema[c].dataType)).alias(c)
                                 for c in numeric],
                          *[c for c in joined.columns if c != key and c not in numeric])
+
+
+def client_labels(applications: DataFrame, label: str = "target") -> DataFrame:
+    """``sk_id_curr`` and ``label`` of each labelled application, one row per client."""
+    return applications.where(F.col(label).isNotNull()).select("sk_id_curr", label).dropDuplicates(["sk_id_curr"])
+
+
+def loan_labels(bureau: DataFrame, clients: DataFrame) -> DataFrame:
+    """``sk_id_bureau`` and its client's label, for tables that know the loan only."""
+    return bureau.select("sk_id_curr", "sk_id_bureau").dropDuplicates(["sk_id_bureau"]).join(clients, "sk_id_curr").drop("sk_id_curr")
+
+
+def attach_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """``rows`` that have a label, with it as last column; ``labels`` has one row for each value of its first column."""
+    return rows.join(labels, labels.columns[0]).select(*rows.columns, labels.columns[1])
