@@ -106,11 +106,17 @@ def load_typed_table(spark: SparkSession, csv_path: str, table_name: str, spec:
     csv_rows = spark.read.options(**CSV_READ_OPTIONS).schema(as_text).csv(csv_path).count()
     if csv_rows != counts["rows"]:
         raise LoadRejected(f"loaded {counts['rows']} rows but the CSV has {csv_rows}")
+    return replace_table(spark, typed, table_name, location, csv_rows)
+
+
+def replace_table(spark: SparkSession, df: DataFrame, table_name: str, location: str, rows: int | None = None) -> DataFrame:
+    """Write ``df`` to a new folder below ``location`` and put table ``table_name`` over it, in place of an earlier one.
+
+    The earlier table stays if other than ``rows`` rows were written."""
     target = f"{location.rstrip('/')}/{table_name}-{uuid.uuid4().hex}"
-    typed.write.mode("errorifexists").parquet(target)
-    written = spark.read.parquet(target).count()
-    if written != csv_rows:
-        raise LoadRejected(f"wrote {written} rows but the CSV has {csv_rows}")
+    df.write.mode("errorifexists").parquet(target)
+    if rows is not None and (written := spark.read.parquet(target).count()) != rows:
+        raise LoadRejected(f"wrote {written} rows but the CSV has {rows}")
     if spark.catalog.tableExists(table_name):
         if spark.catalog.getTable(table_name).tableType != "EXTERNAL":
             raise LoadRejected(f"{table_name} is a managed table; only tables over loaded files are replaced")
