@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from .evaluation import HOLDOUT_SEED, key_hash_unit
+from .segmentation import resize_images
+
 # Characters of the recognition models' classes 1..19 (class 0 is the blank), in order.
 OCR_ALPHABET = "2345678bcdefgmnpwxy"
 BLANK_MARK = "*"
-MAX_VOCABULARY = 100_000
+# Share of the text images that are held out for validation.
+VALIDATION_SHARE = 0.1
 
 
 def labels_from_paths(outputs: DataFrame) -> DataFrame:
@@ -35,15 +39,25 @@ def character_vocabulary(labels: DataFrame) -> DataFrame:
 
 
 def sequence_encode(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Label characters to ids and back; the vocabulary is checked to be small, then inlined."""
-    rows = vocabulary.limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError("character vocabulary too large to inline")
-    to_id = F.create_map(*[x for r in rows for x in (F.lit(r.ch), F.lit(r.id))])
-    to_ch = F.create_map(*[x for r in rows for x in (F.lit(r.id), F.lit(r.ch))])
-    ids = F.transform("chars", lambda c: to_id[c])
+    """Label characters to ids and back.
+
+    Ids count up from 1, so the characters in their order make one text in which an id is a position.
+    There are about a million characters at most, so any vocabulary fits.
+    """
+    alphabet = F.lit("".join(r.ch for r in sorted(vocabulary.collect(), key=lambda r: r.id)))
+    ids = F.transform("chars", lambda c: F.nullif(F.call_function("instr", alphabet, c), F.lit(0)))
     return labels.select("sample_id", ids.alias("ids")).select(
-        "sample_id", "ids", F.array_join(F.transform("ids", lambda i: to_ch[i]), "").alias("decoded"))
+        "sample_id", "ids", F.array_join(F.transform("ids", lambda i: F.substr(alphabet, i, F.lit(1))), "").alias("decoded"))
+
+
+def training_rows(images: DataFrame, encoded: DataFrame, size: tuple[int, int] = (50, 200)) -> DataFrame:
+    """``sample_id, pixels, ids, in_validation`` for each of ``images(sample_id, height, width, channels, pixels)``.
+
+    Images are resized to ``size`` (rows, columns), channels first; ``encoded`` has the character ids of the true texts.
+    """
+    held_out = key_hash_unit(F.col("sample_id"), HOLDOUT_SEED) < VALIDATION_SHARE
+    return resize_images(images, size).join(encoded.select("sample_id", "ids"), "sample_id").select(
+        "sample_id", "pixels", "ids", held_out.alias("in_validation"))
 
 
 def frame_classes(frames):

@@ -3,19 +3,20 @@
 ``scene_arrays`` holds one row per image, mask or model output with its pixels flattened in
 row-major (height, width, channel) order. Pairing is a join on the file stem; every per-pixel
 computation (class thresholds, argmax, cross-entropy) is a higher-order array expression on
-one row, so no pixel ever crosses a shuffle. The bilinear resize is numeric array work done
-with numpy on Arrow batches.
+one row. Pixels are shuffled once at most, by stem, to find copies and partners. The bilinear
+resize is numeric array work done with numpy on Arrow batches.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 from pyspark import cloudpickle
 
 # Functions of this module run inside Python workers (Arrow batches, file writers);
@@ -31,11 +32,16 @@ MASK_ABOVE_CLASS = 0
 CHANNEL_MEANS = (0.485, 0.456, 0.406)
 CHANNEL_STDS = (0.229, 0.224, 0.225)
 TARGET_SIZE = 256
+# Resized images are handed back in batches of this many, which bounds a task's memory.
+IMAGES_AT_ONCE = 32
 
 
 def _dedupe(df: DataFrame) -> DataFrame:
-    """Rows equal in (kind, model, stem) are copies; keep one of each."""
-    return df.dropDuplicates(["kind", "model", "stem"])
+    """Rows equal in (kind, model, stem) are copies; keep one of each.
+
+    They are partitioned by stem alone, so that a join by stem needs no further shuffle.
+    """
+    return df.repartition("stem").dropDuplicates(["stem", "kind", "model"])
 
 
 def images(scenes: DataFrame) -> DataFrame:
@@ -154,40 +160,74 @@ def channel_normalize(scenes: DataFrame, means=CHANNEL_MEANS, stds=CHANNEL_STDS)
 
 
 def bilinear_resize(pixels: np.ndarray, height: int, width: int, channels: int,
-                    size: int = TARGET_SIZE) -> np.ndarray:
-    """Resize (height, width, channels) pixels to (3, size, size), channels first, float32.
+                    size: int | tuple[int, int] = TARGET_SIZE) -> np.ndarray:
+    """Resize (height, width, channels) pixels to three channels of ``size`` (rows, columns), channels first, float32.
 
-    Source coordinates are (y + 0.5) * height / size - 0.5, clamped to the image, and each
+    Source coordinates are (y + 0.5) * height / rows - 0.5, clamped to the image, and each
     output value blends the four neighbouring source pixels.
     """
+    rows, columns = (size, size) if isinstance(size, int) else size
     img = np.asarray(pixels, dtype=np.float64).reshape(height, width, channels)[:, :, :3]
 
-    def axis(n_src):
-        s = (np.arange(size) + 0.5) * n_src / size - 0.5
+    def axis(n_src, n_out):
+        s = (np.arange(n_out) + 0.5) * n_src / n_out - 0.5
         s = np.clip(s, 0, n_src - 1)
         lo = np.floor(s).astype(int)
         hi = np.minimum(lo + 1, n_src - 1)
         return lo, hi, s - lo
 
-    y0, y1, wy = axis(height)
-    x0, x1, wx = axis(width)
+    y0, y1, wy = axis(height, rows)
+    x0, x1, wx = axis(width, columns)
     top = img[y0][:, x0] * (1 - wx)[None, :, None] + img[y0][:, x1] * wx[None, :, None]
     bottom = img[y1][:, x0] * (1 - wx)[None, :, None] + img[y1][:, x1] * wx[None, :, None]
     out = top * (1 - wy)[:, None, None] + bottom * wy[:, None, None]
     return np.ascontiguousarray(out.transpose(2, 0, 1)).astype(np.float32).ravel()
 
 
-@F.pandas_udf(ArrayType(FloatType()))
-def _resize_udf(pixels: pd.Series, height: pd.Series, width: pd.Series, channels: pd.Series) -> pd.Series:
-    return pd.Series([bilinear_resize(p, h, w, c) for p, h, w, c in zip(pixels, height, width, channels)])
+def resize_images(df: DataFrame, size: int | tuple[int, int] = TARGET_SIZE) -> DataFrame:
+    """``df`` without height, width and channels, and with ``pixels`` resized by ``bilinear_resize``."""
+    shape = ("height", "width", "channels")
+    others = [f for f in df.schema.fields if f.name not in (*shape, "pixels")]
 
+    def resize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for first in range(0, len(frame), IMAGES_AT_ONCE):
+                part = frame.iloc[first:first + IMAGES_AT_ONCE]
+                resized = [bilinear_resize(p, h, w, c, size) for p, h, w, c in zip(part["pixels"], *(part[c] for c in shape))]
+                yield part.drop(columns=list(shape)).assign(pixels=resized)
 
-def image_table_prepare(scenes: DataFrame, size: int = TARGET_SIZE) -> DataFrame:
-    """Every image resized to 256 x 256 by bilinear interpolation, RGB, channels first; the
-    dimension columns describe the prepared pixels (256, 256, 3)."""
-    img = images(scenes)
-    return img.select("stem", F.lit(size).alias("height"), F.lit(size).alias("width"), F.lit(3).alias("channels"),
-                      _resize_udf("pixels", "height", "width", "channels").alias("pixels"))
+    df = df.select(*[f.name for f in others], "pixels", *shape)
+    return df.mapInPandas(resize, StructType([*others, StructField("pixels", ArrayType(FloatType()))]))
+
+
+def image_table_prepare(scenes: DataFrame, size: int | tuple[int, int] = TARGET_SIZE) -> DataFrame:
+    """Every image resized to ``size`` by bilinear interpolation, RGB, channels first; the
+    dimension columns describe the prepared pixels."""
+    rows, columns = (size, size) if isinstance(size, int) else size
+    resized = resize_images(images(scenes).select("stem", "height", "width", "channels", "pixels"), size)
+    return resized.select("stem", F.lit(rows).alias("height"), F.lit(columns).alias("width"), F.lit(3).alias("channels"), "pixels")
+
+
+def training_pairs(scenes: DataFrame, size: int = TARGET_SIZE) -> DataFrame:
+    """``stem, image, classes`` for each image with a mask of its size, both as ``size`` x ``size`` pixels.
+
+    Images are resized and normalised, channels first. Masks take the nearest pixel, so that classes are never blended.
+    """
+    mask = _dedupe(masks(scenes)).select("stem", F.col("height").alias("_h"), F.col("width").alias("_w"), F.col("pixels").alias("_grey"))
+    pairs = _dedupe(images(scenes)).select("stem", "height", "width", "channels", "pixels").join(mask, "stem").where(
+        (F.col("height") == F.col("_h")) & (F.col("width") == F.col("_w")))
+
+    def normal(v: Column, i: Column) -> Column:
+        channel = F.floor(i / (size * size)).cast("int")
+        mean, std = (F.get(F.array(*map(F.lit, constants)), channel) for constants in (CHANNEL_MEANS, CHANNEL_STDS))
+        return ((v / 255.0 - mean) / std).cast("float")
+
+    def nearest(i: Column) -> Column:
+        y, x = (F.floor((at + 0.5) * F.col(length) / size) for at, length in ((F.floor(i / size), "_h"), (i % size, "_w")))
+        return F.get("_grey", (y * F.col("_w") + x).cast("int"))
+
+    grey = F.transform(F.sequence(F.lit(0), F.lit(size * size - 1)), nearest)
+    return resize_images(pairs, size).select("stem", F.transform("pixels", normal).alias("image"), F.transform(grey, mask_class).alias("classes"))
 
 
 PAIR_IMAGES_MASKS_SQL = """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import recognition, segmentation, training_logs
 from ..session import fresh_output_dir
@@ -55,6 +56,14 @@ def image_table_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.image_table_prepare(_scenes(spark, data_dir))
 
 
+def segmentation_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Images and masks as training pairs of one size; stems without a matching partner are written as a report."""
+    scenes = _scenes(spark, data_dir)
+    left_out = segmentation.pair_images_masks(scenes).where(~F.col("same_size"))
+    left_out.write.mode("errorifexists").parquet(output or fresh_output_dir(spark, "segmentation_left_out"))
+    return segmentation.training_pairs(scenes)
+
+
 def labels_from_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text image: the true text from its file name and its characters."""
     return recognition.labels_from_paths(_ocr(spark, data_dir))

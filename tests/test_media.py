@@ -150,3 +150,26 @@ def test_unreadable_image_keeps_its_row(spark, tmp_path):
     (tmp_path / "broken.png").write_bytes(b"not an image")
     row = image_file_scan(spark, str(tmp_path)).first()
     assert (row.stem, row.height, row.pixels, row.reason) == ("broken", None, None, "not a readable image")
+
+
+def test_training_pairs_match_numpy(spark, sf_dir, tmp_path):
+    scenes = pd.read_parquet(f"{sf_dir}/scene_arrays.parquet").drop_duplicates(["kind", "model", "stem"])
+    images, masks = (scenes[scenes.kind == k].set_index("stem") for k in ("image", "mask"))
+    rows = jobs.segmentation_training_set(spark, sf_dir, str(tmp_path / "left")).collect()
+    same = {s for s in images.index.intersection(masks.index) if (images.height[s], images.width[s]) == (masks.height[s], masks.width[s])}
+    assert {r.stem for r in rows} == same and len(rows) == len(same)
+    left = {r.stem for r in spark.read.parquet(str(tmp_path / "left")).collect()}
+    assert left == (set(images.index) | set(masks.index)) - same
+    for r in rows[:5]:
+        image, mask = images.loc[r.stem], masks.loc[r.stem]
+        resized = segmentation.bilinear_resize(image.pixels, image.height, image.width, image.channels).reshape(3, -1)
+        normal = (resized / 255 - np.array(segmentation.CHANNEL_MEANS)[:, None]) / np.array(segmentation.CHANNEL_STDS)[:, None]
+        assert np.allclose(r.image, normal.ravel(), atol=1e-4)
+        y, x = ((np.arange(256) + 0.5) * n / 256 for n in (mask.height, mask.width))
+        grey = np.asarray(mask.pixels).reshape(mask.height, mask.width)[y.astype(int)][:, x.astype(int)]
+        assert r.classes == [_mask_class(float(g)) for g in grey.ravel()]
+
+
+def test_pixels_are_shuffled_once_for_scoring(spark, sf_dir):
+    plan = segmentation.segmentation_scoring(jobs._scenes(spark, sf_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(stem") == 2  # masks and scores
