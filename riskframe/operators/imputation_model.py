@@ -7,7 +7,6 @@ are never changed: the prediction is used only where the column is NULL.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -22,42 +21,36 @@ GOODS_PRICE_LEARNING_RATE = 0.5
 GOODS_PRICE_SEED = 42
 
 
-def regression_fill(df: DataFrame, target: str, exclude=("sk_id_curr", "target"),
-                    rounds: int = GOODS_PRICE_ROUNDS, learning_rate: float = GOODS_PRICE_LEARNING_RATE,
-                    seed: int = GOODS_PRICE_SEED, key: str = "sk_id_curr") -> DataFrame:
-    """Rows of ``key``, ``target`` (known values kept, gaps predicted) and ``imputed``.
+def fill_by_regression(df: DataFrame, target: str, exclude=("sk_id_curr", "target"),
+                       rounds: int = GOODS_PRICE_ROUNDS, learning_rate: float = GOODS_PRICE_LEARNING_RATE,
+                       seed: int = GOODS_PRICE_SEED) -> DataFrame:
+    """``df`` with gaps in ``target`` predicted (known values kept) and a last column ``imputed``.
 
     Boosting checkpoints its state into the shared folder every few rounds.
     """
     shared_dir(df.sparkSession)
-    features_num, features_str = [], []
-    for f in df.schema.fields:
-        if f.name in exclude or f.name == target:
-            continue
-        if isinstance(f.dataType, StringType):
-            features_str.append(f.name)
-        elif isinstance(f.dataType, NumericType):
-            features_num.append(f.name)
-    prepared = df.select(
-        key,
-        F.col(target).cast("double").alias(target),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features_num],
-        *[F.coalesce(F.col(c), F.lit("XNA")).alias(c) for c in features_str],
-    )
-    indexers = [StringIndexer(inputCols=features_str, outputCols=[f"{c}__idx" for c in features_str],
-                              handleInvalid="keep")] if features_str else []
-    assembler = VectorAssembler(inputCols=features_num + [f"{c}__idx" for c in features_str], outputCol="features")
-    known = prepared.where(F.col(target).isNotNull())
+    used = [f for f in df.schema.fields if f.name not in exclude and f.name != target]
+    numbers = [f.name for f in used if isinstance(f.dataType, NumericType)]
+    strings = [f.name for f in used if isinstance(f.dataType, StringType)]
+    # Features are columns of their own, so the rows keep theirs and need no join with the predictions.
+    prepared = df.select("*", F.col(target).cast("double").alias("_known"),
+                         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_number_{c}") for c in numbers],
+                         *[F.coalesce(F.col(c), F.lit("XNA")).alias(f"_text_{c}") for c in strings])
     bins = 32
-    if features_str:
-        widest = known.select(*[F.count_distinct(c) for c in features_str]).collect()[0]
-        bins = max(bins, max(widest) + 2)
-    gbt = GBTRegressor(featuresCol="features", labelCol=target, predictionCol="_prediction",
+    if strings:
+        indexer = StringIndexer(inputCols=[f"_text_{c}" for c in strings], outputCols=[f"_index_{c}" for c in strings],
+                                handleInvalid="keep").fit(prepared.where(F.col(target).isNotNull()))
+        bins = max(bins, max(map(len, indexer.labelsArray)) + 2)
+        prepared = indexer.transform(prepared)
+    assembler = VectorAssembler(inputCols=[f"_number_{c}" for c in numbers] + [f"_index_{c}" for c in strings], outputCol="_features")
+    prepared = assembler.transform(prepared)
+    gbt = GBTRegressor(featuresCol="_features", labelCol="_known", predictionCol="_prediction",
                        maxIter=rounds, stepSize=learning_rate, lossType="squared", seed=seed, maxBins=bins)
-    model = Pipeline(stages=indexers + [assembler, gbt]).fit(known)
-    scored = model.transform(prepared)
-    return scored.select(
-        key,
-        F.coalesce(F.col(target), F.col("_prediction")).alias(target),
-        F.col(target).isNull().alias("imputed"),
-    )
+    scored = gbt.fit(prepared.where(F.col(target).isNotNull())).transform(prepared)
+    filled = F.coalesce("_known", "_prediction").alias(target)
+    return scored.select(*[filled if c == target else c for c in df.columns], F.col(target).isNull().alias("imputed"))
+
+
+def regression_fill(df: DataFrame, target: str, key: str = "sk_id_curr", **settings) -> DataFrame:
+    """Rows of ``key``, ``target`` and ``imputed`` from ``fill_by_regression``."""
+    return fill_by_regression(df, target, **settings).select(key, target, "imputed")

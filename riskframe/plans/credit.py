@@ -71,8 +71,10 @@ def client_feature_table(spark: SparkSession, data_dir: str, output: str | None
 
 
 def pos_cash_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: point-of-sale and cash loans, days past due and instalments still to pay."""
     return earlier_loans.pos_cash_features(read_table(spark, data_dir, "pos_cash_balance"))
 
 
 def previous_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: earlier applications made and approved, and the credit granted against that asked for."""
     return earlier_loans.previous_application_features(read_table(spark, data_dir, "previous_applications"))

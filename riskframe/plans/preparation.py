@@ -93,9 +93,7 @@ def prepare_applications(apps: DataFrame, impute_goods_price: bool = True,
     df = cleaning.fill_not_working(df)
     df = cleaning.fill_values(df, cleaning.column_modes(df, cleaning.preparation_mode_columns(df)))
     if impute_goods_price:
-        filled = imputation_model.regression_fill(df, "amt_goods_price", rounds=rounds)
-        df = df.drop("amt_goods_price").join(filled.drop("imputed"), "sk_id_curr", "inner")
-        df = df.select(*[c for c in apps.columns if c in df.columns], *[c for c in df.columns if c not in apps.columns])
+        df = imputation_model.fill_by_regression(df, "amt_goods_price", rounds=rounds).drop("imputed")
     return encoding.auto_encode(df)
 
 

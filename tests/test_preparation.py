@@ -99,3 +99,18 @@ def test_model_matrix_names_stay_unique(spark):
     assert len(names) == len(set(names)) == 3
     out = m.transform(df)
     assert sorted(out.columns) == sorted(["sk_id_curr", "target"] + names)
+
+
+def test_full_preparation_keeps_rows_and_known_prices(spark, sf_dir):
+    from riskframe.plans.preparation import prepare_applications
+    from riskframe.sources.tables import read_table
+
+    apps = read_table(spark, sf_dir, "applications")
+    prepared = prepare_applications(apps, rounds=3)
+    assert "Join" not in prepared._jdf.queryExecution().optimizedPlan().toString()
+    got = prepared.toPandas().set_index("sk_id_curr")
+    source = apps.toPandas().set_index("sk_id_curr")
+    assert sorted(got.index) == sorted(source.index)
+    known = source.amt_goods_price.dropna()
+    assert (got.amt_goods_price.loc[known.index] == known).all() and got.amt_goods_price.notna().all()
+    assert not [c for c in got.columns if got[c].dtype == object]
