@@ -1,3 +1,5 @@
+import numpy as np
+import pandas as pd
 from pyspark.sql import Row
 
 from riskframe.operators import bureau, cards
@@ -59,3 +61,26 @@ def test_bureau_features_agree_with_long_counts(spark, sf_dir):
         row = by_key[r.sk_id_curr]
         s = bureau.column_suffix(r.credit_type)
         assert (row[f"cnt_{s}"], row[f"dpd_{s}"], row[f"closed_cnt_{s}"]) == (r.loans, r.overdue_loans, r.closed_loans)
+
+
+def test_card_features_match_pandas(spark, sf_dir):
+    table = pd.read_parquet(f"{sf_dir}/credit_card_balance.parquet")
+    got = credit.card_features(spark, sf_dir).toPandas().set_index("sk_id_curr")
+    assert set(got.index) == set(table.sk_id_curr)
+
+    def measured(rows, column):
+        rows = rows.dropna(subset=[column])
+        v = rows[column].astype(float)
+        if not len(v):
+            return dict.fromkeys(cards.ALL_AGGS, np.nan)
+        early = rows.sort_values(["months_balance", "sk_id_prev", column])[column]
+        late = rows.sort_values(["months_balance", "sk_id_prev", column], ascending=[False, False, True])[column]
+        return {"mean": v.mean(), "std": v.std(), "var": v.var(), "first": early.iloc[0], "last": late.iloc[0], "min": v.min(), "max": v.max()}
+
+    for client, rows in list(table.groupby("sk_id_curr"))[:40]:
+        for column in cards.CARD_MEASURES:
+            every, recent = measured(rows, column), measured(rows[rows.months_balance >= -3], column)
+            for a in cards.ALL_AGGS:
+                ratio = recent[a] / every[a] if every[a] and not np.isnan(every[a]) else 0.0
+                for name, value in ((f"{column}_{a}", every[a]), (f"{column}_{a}_recent_ratio", ratio)):
+                    assert np.isclose(got.at[client, name], np.nan_to_num(value), rtol=1e-6, atol=1e-9), (client, name)
