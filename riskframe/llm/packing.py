@@ -23,6 +23,8 @@ SEQUENCE_WORDS = 2048
 #: Expected number of words that one task packs at a time.
 GROUP_WORDS = 1_000_000
 
+_WRITTEN = bytes(b not in b" \t\n\r\v\f" for b in range(256))
+
 
 def best_fit(sizes: list[int], conflicts: list[int], capacity: int) -> list[tuple[int, int]]:
     """Bin and offset of each item. Items whose ``conflicts`` bitmaps share a bit never share a bin."""
@@ -53,6 +55,18 @@ def duplicate_groups(texts: list[str | None], distance: int = 3) -> list[int]:
     return [first.get(p, p) for p in prints.tolist()]
 
 
+def split_text(text: str | None, capacity: int) -> tuple[int, list[str]]:
+    """Number of words of a text, and the text cut before each ``capacity`` words; NULL counts as empty.
+
+    White space stays with the word before it, at the start of the text with the first piece.
+    """
+    data = (text or "").encode()
+    written = np.frombuffer(b"\0" + data.translate(_WRITTEN), np.bool_)
+    starts = np.flatnonzero(written[1:] & ~written[:-1])
+    cuts = [0, *starts[capacity::capacity].tolist(), len(data)]
+    return len(starts), [data[a:b].decode() for a, b in zip(cuts, cuts[1:])]
+
+
 def _bitmaps(*keys: list) -> list[int]:
     """For each item a bit for each of its keys that other items share."""
     maps, bit = [0] * len(keys[0]), 0
@@ -80,8 +94,9 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, sources_apar
 
     A document longer than ``capacity`` is cut into full sequences and a rest. No sequence holds two near duplicates
     (fingerprints within three bits). Unless ``sources_apart`` is off, pieces of one source are kept apart too; a source with more
-    documents than sequences gives each of them as few pieces as possible. Words in a piece are joined by one space. Repeated rows are packed as often as they occur; texts that are NULL or have no words give one piece of
-    0 words at the start of a sequence of their own.
+    documents than sequences gives each of them as few pieces as possible. Pieces keep their white space: those of a document, in the
+    order of ``first_word``, concatenate to its exact text. Repeated rows are packed as often as they occur; texts that are NULL
+    or have no words give one piece of 0 words at the start of a sequence of their own.
 
     The documents are dealt at random to groups of about ``GROUP_WORDS`` words that are packed independently, so a source or
     a set of copies of any size is spread over all tasks.
@@ -94,26 +109,26 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, sources_apar
         rows = rows.sort_values(["doc_id", "text"], kind="stable").reset_index(drop=True)
         texts = [t if isinstance(t, str) else None for t in rows["text"]]
         sources = [s if isinstance(s, str) else None for s in rows["source"]]
-        split = [(t or "").encode().split() for t in texts]
-        rests = [len(w) % capacity if len(w) % capacity or not w else capacity for w in split]
+        sizes, split = zip(*(split_text(t, capacity) for t in texts))
+        rests = [n - capacity * (len(own) - 1) for n, own in zip(sizes, split)]
         copies = duplicate_groups(texts)
         conflicts = _bitmaps(copies, _lanes(sources, max(1, -(-sum(rests) // capacity)))) if sources_apart else _bitmaps(copies)
         some = [i for i, r in enumerate(rests) if r]
         places = dict(zip(some, best_fit([rests[i] for i in some], [conflicts[i] for i in some], capacity)))
         bins, pieces = 1 + max((p[0] for p in places.values()), default=-1), []
         for i, own in enumerate(split):
-            for first in range(0, len(own) - rests[i], capacity):
-                pieces.append((bins, 0, i, first, own[first:first + capacity]))
+            for k, piece in enumerate(own[:-1]):
+                pieces.append((bins, 0, i, k * capacity, capacity, piece))
                 bins += 1
             if i in places:
-                pieces.append((*places[i], i, len(own) - rests[i], own[len(own) - rests[i]:]))
+                pieces.append((*places[i], i, sizes[i] - rests[i], rests[i], own[-1]))
             else:
-                pieces.append((bins, 0, i, 0, []))
+                pieces.append((bins, 0, i, 0, 0, own[-1]))
                 bins += 1
-        number, offset, item, first, held = zip(*pieces)
+        number, offset, item, first, held, piece = zip(*pieces)
         return pd.DataFrame({
             "sequence": [f"{key[0]}-{n}" for n in number], "offset": offset, "doc_id": rows["doc_id"].iloc[list(item)].values,
-            "first_word": first, "n_words": [len(w) for w in held], "text": [b" ".join(w).decode() for w in held]})
+            "first_word": first, "n_words": held, "text": piece})
 
     spread = F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), F.lit(groups)).alias("part")
     return docs.select("*", spread).groupBy("part").applyInPandas(

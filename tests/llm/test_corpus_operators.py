@@ -42,6 +42,7 @@ def test_best_fit_takes_the_tightest_compatible_bin():
 def test_packing_keeps_all_words_and_separates_copies(spark):
     rng = random.Random(2)
     texts = [" ".join(f"w{rng.randint(0, 10 ** 6)}" for _ in range(rng.choice((1, 5, 40, 100, 250)))) for _ in range(120)]
+    texts += ["\n\t" + "".join(f"é{rng.randint(0, 10 ** 6)}" + rng.choice((" ", "\n\n", "\n    ", "\t", " \r\n")) for _ in range(n)) for n in (3, 130, 100, 420)]
     rows = [(i, t, rng.choice("aab")) for i, t in enumerate([*texts, *texts[:30], texts[0], None, "", " \n"])] + [(None, "x y", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     pieces = packing.pack_documents(docs, capacity=100).collect()
@@ -58,7 +59,7 @@ def test_packing_keeps_all_words_and_separates_copies(spark):
         held = [" ".join((rows[p.doc_id][1] or "").split()) for p in own if p.doc_id is not None]
         assert len(held) == len(set(held))
     for i, text, _ in rows:
-        assert " ".join(p.text for p in sorted(by_document[i], key=lambda p: p.first_word)) == " ".join((text or "").split())
+        assert "".join(p.text for p in sorted(by_document[i], key=lambda p: p.first_word)) == (text or "")
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
