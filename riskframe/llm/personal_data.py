@@ -25,6 +25,12 @@ CONTEXT = {
     "local_phone": re.compile(r"(?i)\b(phone|tel|call|mobile|fax|telefon|handy|llamar|teléfono|téléphone)\b"),
     "secret": re.compile(r"(?i)(token|passw|secret|api.?key|access.?key|credential|auth)"),
 }
+#: Characters of an account number (IBAN) in each country, without spaces.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC",
+    33: "RU"}.items() for country in countries.split()}
 SPAN_SCHEMA = "array<struct<kind string, start int, end int, score double>>"
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
@@ -48,6 +54,22 @@ def iban_valid(text: str) -> bool:
     return 15 <= len(text) <= 34 and int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Valid account numbers. A word that follows one may look like more of it, so the length used in its country is tried first."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        start, end = m.span()
+        length = IBAN_LENGTHS.get(m[0][:2], 0)
+        own = length and re.compile(rf"(?:\x20?[A-Z0-9]){{{length}}}(?![A-Za-z0-9])").match(text, start)
+        if own and iban_valid(own[0]):
+            end = own.end()
+        elif not iban_valid(m[0]):
+            at = start + 1  # a later word of the match may begin another
+            continue
+        yield start, end
+        at = end
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -81,9 +103,8 @@ def _base(text: str) -> Iterator[tuple[str, int, int, float]]:
 
 
 def _proposed(text: str) -> Iterator[tuple[str, int, int, float]]:
-    for m in _IBAN.finditer(text):
-        if iban_valid(m[0]):
-            yield "iban", *m.span(), 0.7
+    for start, end in _ibans(text):
+        yield "iban", start, end, 0.7
     for m in _LOCAL_PHONE.finditer(text):
         if 8 <= len(_digits(m[0])) <= 12:
             yield "local_phone", *m.span(), 0.3

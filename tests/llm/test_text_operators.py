@@ -41,6 +41,9 @@ def test_checksums_and_context_decide_on_other_kinds():
     # All numbers and keys here are made up for the test.
     kinds = lambda text: [s[0] for s in personal_data.find_spans(text)]
     assert kinds("pay to GB82 WEST 1234 5698 7654 32 now") == ["iban"] and kinds("pay to GB83 WEST 1234 5698 7654 32 now") == []
+    assert personal_data.redact("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX") == "IBAN [IBAN] BIC COBADEFFXXX"
+    assert personal_data.redact("NR12 GB82WEST12345698765432 NO93 8601 1117 947 EUR 500") == "NR12 [IBAN] [IBAN] EUR 500"
+    assert kinds("DE88 3704 0044 0532 0130 00 BIC COBADEFFXXX") == []
     assert kinds("call 030 1234 5678") == ["local_phone"] and kinds("order 030 1234 5678") == []
     assert kinds("token = \"3f9a77b1c2d3e4f5\"") == ["secret"] and kinds("colour = \"3f9a77b1c2d3e4f5\"") == []
     assert personal_data.redact("mail a@b.cc or call +1 555 010 0199.") == "mail [EMAIL] or call [PHONE]."
