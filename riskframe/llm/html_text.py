@@ -33,6 +33,11 @@ UNWANTED_NAMES = frozenset("ad ads advert advertisement adverts banner sidebar m
                            "alert comment comments disqus discussion reply replies share sharing social related promo promotion sponsor sponsored popup modal "
                            "subscribe newsletter breadcrumb breadcrumbs widget form search login signup complementary contentinfo".split())
 WANTED_NAMES = frozenset("article content post story entry main body text".split())
+#: Parts that hold other articles than the page's own, by element, by a word in a name, or by any unwanted word that is a whole name.
+APART = frozenset("nav header footer aside menu dialog".split())
+APART_NAMES = frozenset("ad ads advert advertisement adverts comment comments disqus discussion reply replies related promo promotion sponsor sponsored widget".split())
+#: Names such as has-sidebar tell what a page has, not what the element is.
+_LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][^\s\"']*")
 #: Strength of the tie between neighbours in one element.
 SMOOTHNESS = 1.0
 
@@ -55,12 +60,13 @@ class _Element:
     number: int
     weight: float
     article: bool
+    apart: bool
 
 
 @dataclass
 class _Reader:
     blocks: list[Block] = field(default_factory=list)
-    open: list[_Element] = field(default_factory=lambda: [_Element("", 0, 0.0, False)])
+    open: list[_Element] = field(default_factory=lambda: [_Element("", 0, 0.0, False, False)])
     parts: list[str] = field(default_factory=list)
     elements: int = 0
     links: int = 0
@@ -98,13 +104,22 @@ class _Reader:
                 self.open.pop()
         above = self.open[-1]
         self.elements += 1
-        self.open.append(_Element(name, self.elements, above.weight + self._weight(name, attributes, above.article), above.article or name in ARTICLE))
-
-    @staticmethod
-    def _weight(name: str, attributes: str, in_article: bool) -> float:
-        words = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())} if attributes else set()
-        weight = 4.0 * (name in ARTICLE) - 12.0 * bool(words & UNWANTED_NAMES and name != "body") + 2.0 * bool(words & WANTED_NAMES)
-        return weight - 12.0 * (name in SURROUNDINGS and not (name == "header" and in_article))
+        self.open.append(self._element(name, attributes, above))
+
+    def _element(self, name: str, attributes: str, above: _Element) -> _Element:
+        article = above.article or name in ARTICLE
+        names = _LAYOUT_NAME.sub("", " ".join(_NAMES.findall(attributes)).lower()) if attributes else ""
+        words = set(re.split(r"[^a-z]+", names))
+        unwanted = words & UNWANTED_NAMES if name not in ("html", "body") else set()
+        if article:  # the header of an article holds its title
+            unwanted -= {"header"}
+        weight = 4.0 * (name in ARTICLE) - 12.0 * bool(unwanted) + 2.0 * bool(words & WANTED_NAMES)
+        weight -= 12.0 * (name in SURROUNDINGS and not (name == "header" and above.article))
+        # What wrappers are called doesn't count against the article that they hold.
+        above_apart = above.apart and name != "main"
+        inherited = max(above.weight, 0.0) if name in ARTICLE and not above_apart else above.weight
+        apart = above_apart or name in APART or bool(unwanted & (APART_NAMES | set(re.split(r"[\s\"']+", names))))
+        return _Element(name, self.elements, inherited + weight, article, apart)
 
 
 def page_blocks(page: str) -> list[Block]:

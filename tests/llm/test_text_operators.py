@@ -149,3 +149,13 @@ def test_main_text_of_a_page():
     assert html_text.main_text(plain) == ("This page has no article element but plain paragraphs of text. " * 3).strip()
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<script>x") == ""
     assert len(html_text.main_text("<article>" + "<p>a paragraph" * 30_000)) == 30_000 * 12 - 1
+
+
+@pytest.mark.parametrize("wrapper", ["has-sidebar", "no-sidebar", "site with-sidebar", "sidebar-right", "nav-open"])
+def test_names_of_wrappers_and_headers_keep_the_article(wrapper):
+    story = "A paragraph of the story that goes on for a while. " * 4
+    page = f"""<html><body><div class="{wrapper}"><nav class="menu">Home and more</nav><article class="post"><header class="entry-header"><h1>The title of it</h1></header>
+    <p>{story}</p><div class="share">Share this story with all of your friends today.</div></article>
+    <div class="related-posts"><article class="post"><p>{story}</p></article></div><div class="sidebar"><article><p>{story}</p></article></div></div></body></html>"""
+    assert html_text.main_text(page).split("\n") == ["The title of it", story.strip()]
+    assert html_text.main_text(f"<div class='{wrapper} widget'><main><p>{story}</p></main></div>") == story.strip()
