@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .simhash_dedup import fingerprint, linked_to_first
+from ..plans.output import persist_result
+from .simhash_dedup import add_fingerprints, fingerprint_groups
 from .source_mixing import word_count
 
 #: Words in one training sequence.
@@ -48,13 +49,6 @@ def best_fit(sizes: list[int], conflicts: list[int], capacity: int) -> list[tupl
     return places
 
 
-def duplicate_groups(texts: list[str | None], distance: int = 3) -> list[int]:
-    """A number for each text, equal for texts whose fingerprints are linked within ``distance`` bits."""
-    prints = np.array([fingerprint(t) for t in texts], np.uint64).view(np.int64)
-    first = dict((b, a) for a, b in linked_to_first(prints, distance))
-    return [first.get(p, p) for p in prints.tolist()]
-
-
 def split_text(text: str | None, capacity: int) -> tuple[int, list[str]]:
     """Number of words of a text, and the text cut before each ``capacity`` words; NULL counts as empty.
 
@@ -93,7 +87,7 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, sources_apar
     ``docs(doc_id, text, source)`` included.
 
     A document longer than ``capacity`` is cut into full sequences and a rest. No sequence holds two near duplicates
-    (fingerprints within three bits). Unless ``sources_apart`` is off, pieces of one source are kept apart too; a source with more
+    (fingerprints that chains of steps within three bits connect, whichever documents the chain goes through). Unless ``sources_apart`` is off, pieces of one source are kept apart too; a source with more
     documents than sequences gives each of them as few pieces as possible. Pieces keep their white space: those of a document, in the
     order of ``first_word``, concatenate to its exact text. Repeated rows are packed as often as they occur; texts that are NULL
     or have no words give one piece of 0 words at the start of a sequence of their own.
@@ -101,17 +95,22 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, sources_apar
     The documents are dealt at random to groups of about ``GROUP_WORDS`` words that are packed independently, so a source or
     a set of copies of any size is spread over all tasks.
     """
-    docs = docs.select("doc_id", "text", "source")
-    words = docs.agg(F.sum(word_count())).first()[0] or 0
+    spark = docs.sparkSession
+    docs = add_fingerprints(docs.select("doc_id", "text", "source"), "fp")
+    docs = persist_result(spark, docs.select("*", word_count().alias("size"), F.monotonically_increasing_id().alias("row")), "documents-to-pack")
+    words = docs.agg(F.sum("size")).first()[0] or 0
     groups = max(1, round(words / GROUP_WORDS))
 
-    def pack(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
+    def pack(key: tuple[int], rows: pd.DataFrame, linked: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return pd.DataFrame(columns=["sequence", "offset", "doc_id", "first_word", "n_words", "text"])
         rows = rows.sort_values(["doc_id", "text"], kind="stable").reset_index(drop=True)
         texts = [t if isinstance(t, str) else None for t in rows["text"]]
         sources = [s if isinstance(s, str) else None for s in rows["source"]]
         sizes, split = zip(*(split_text(t, capacity) for t in texts))
         rests = [n - capacity * (len(own) - 1) for n, own in zip(sizes, split)]
-        copies = duplicate_groups(texts)
+        roots = dict(zip(linked["linked_fp"].tolist(), linked["root"].tolist()))
+        copies = [roots.get(p, p) for p in rows["fp"].tolist()]
         conflicts = _bitmaps(copies, _lanes(sources, max(1, -(-sum(rests) // capacity)))) if sources_apart else _bitmaps(copies)
         some = [i for i, r in enumerate(rests) if r]
         places = dict(zip(some, best_fit([rests[i] for i in some], [conflicts[i] for i in some], capacity)))
@@ -130,8 +129,12 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, sources_apar
             "sequence": [f"{key[0]}-{n}" for n in number], "offset": offset, "doc_id": rows["doc_id"].iloc[list(item)].values,
             "first_word": first, "n_words": held, "text": piece})
 
-    spread = F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), F.lit(groups)).alias("part")
-    return docs.select("*", spread).groupBy("part").applyInPandas(
+    part = F.pmod(F.xxhash64("doc_id", "row"), F.lit(groups)).alias("part")
+    dealt = docs.select("doc_id", "text", "source", "fp", part)
+    # Each group gets the roots of its own fingerprints, so the texts aren't shuffled to find them.
+    roots = fingerprint_groups(spark, docs.select("fp")).where("fp != root")
+    linked = docs.select("fp", part).distinct().join(roots, "fp").select(F.col("part").alias("linked_part"), F.col("fp").alias("linked_fp"), "root")
+    return dealt.groupBy("part").cogroup(linked.groupBy("linked_part")).applyInPandas(
         pack, "sequence string, offset int, doc_id long, first_word int, n_words int, text string")
 
 

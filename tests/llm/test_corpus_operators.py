@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from riskframe.llm import nearest_neighbours, packing, source_mixing, suffix_dedup
+from riskframe.llm.simhash_dedup import fingerprint
 
 
 def test_targets_stop_at_three_times_the_source():
@@ -63,6 +64,24 @@ def test_packing_keeps_all_words_and_separates_copies(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_separates_copies_linked_through_other_groups(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [f"w{rng.randint(0, 10 ** 6)}" for _ in range(150)]
+    chain, last = [" ".join(words)], fingerprint(" ".join(words))
+    while len(chain) < 24:
+        changed = list(words)
+        changed[rng.randrange(150)] = f"w{rng.randint(0, 10 ** 6)}"
+        own = fingerprint(" ".join(changed))
+        if 1 <= (own ^ last).bit_count() <= 3:
+            words, last = changed, own
+            chain.append(" ".join(words))
+    monkeypatch.setattr(packing, "GROUP_WORDS", 900)
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(chain)], "doc_id long, text string, source string").coalesce(1)
+    pieces = packing.pack_documents(docs, sources_apart=False).collect()
+    assert len({p.sequence.split("-")[0] for p in pieces}) > 1
+    assert len({p.sequence for p in pieces}) == len(pieces) == len(chain)
+
+
 def test_merged_runs_are_sorted_and_know_their_common_prefixes():
     rng = random.Random(3)
     for runs in (0, 1, 2, 5, 8):
