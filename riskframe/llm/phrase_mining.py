@@ -41,29 +41,21 @@ def piece_words(text: str | None) -> list[bytes]:
     return [*(text or "").encode().translate(_PLAIN).replace(BREAK, b" \xff ").split(), BREAK]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """Words of many texts of one language at a time, from rows of (language, text)."""
-    waiting, total = defaultdict(list), 0
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words = piece_words(text.as_py())
-            waiting[lang] += words
-            total += len(words)
-            if total >= BLOCK_WORDS:
-                fullest = max(waiting, key=lambda x: len(waiting[x]))
-                total -= len(waiting[fullest])
-                yield fullest, waiting.pop(fullest)
-    yield from waiting.items()
+class _Numbers(dict):
+    """Numbers words as they come."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
 
 
 class Block:
     """A row of words of one language: their numbers, and hashes of the phrases that start at each place."""
 
-    def __init__(self, lang: str, words: list[bytes]):
-        number = {w: i for i, w in enumerate(dict.fromkeys(words))}
-        self.numbers = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        codes = np.fromiter((xxh64_intdigest(w) for w in number), np.uint64, len(number))
-        self.distinct, self.codes, self.is_word = len(number), codes[self.numbers], self.numbers != number.get(BREAK, -1)
+    def __init__(self, lang: str, number: dict[bytes, int], rows: list[np.ndarray]):
+        self.words, self.numbers = list(number), np.concatenate(rows)
+        codes = np.fromiter(map(xxh64_intdigest, number), np.uint64, len(number))
+        self.codes, self.is_word = codes[self.numbers], self.numbers != number.get(BREAK, -1)
         self.seed = np.uint64(xxh64_intdigest(lang.encode()))
 
     def phrases(self, chosen: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -80,6 +72,25 @@ class Block:
             yield size, hashes, np.flatnonzero(fits)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Block]]:
+    """Many texts of one language at a time, from rows of (language, text)."""
+    waiting, total = defaultdict(lambda: (_Numbers(), [])), 0
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            number, rows = waiting[lang]
+            words = piece_words(text.as_py())
+            rows.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
+            total += len(words)
+            if total >= BLOCK_WORDS:
+                sizes = {x: sum(map(len, rows)) for x, (_, rows) in waiting.items()}
+                fullest = max(sizes, key=sizes.get)
+                total -= sizes[fullest]
+                yield fullest, Block(fullest, *waiting.pop(fullest))
+    while waiting:
+        lang, content = waiting.popitem()
+        yield lang, Block(lang, *content)
+
+
 def mine_shards(texts: DataFrame, support: int, sizes: tuple[int, ...], chosen: dict[int, Broadcast]) -> DataFrame:
     """``phrase``: hashes of phrases of these sizes that reach ``support / SHARDS`` in some shard of ``texts(lang, text)``.
 
@@ -87,8 +98,8 @@ def mine_shards(texts: DataFrame, support: int, sizes: tuple[int, ...], chosen:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, filters = np.uint64(TaskContext.get().partitionId() % SHARDS), {k: b.value for k, b in chosen.items()}
-        for lang, words in _blocks(batches):
-            for size, hashes, places in Block(lang, words).phrases(filters):
+        for _, block in _blocks(batches):
+            for size, hashes, places in block.phrases(filters):
                 if size in sizes:
                     found, n = np.unique(hashes[places] >> np.uint64(3) << np.uint64(3) | shard, return_counts=True)
                     for i in range(0, len(found), 1 << 17):
@@ -120,18 +131,18 @@ def count_candidates(texts: DataFrame, chosen: dict[int, Broadcast]) -> DataFram
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters = {k: b.value for k, b in chosen.items()}
-        for lang, words in _blocks(batches):
-            block = Block(lang, words)
+        for lang, block in _blocks(batches):
             yield _counted(lang, [""], 0, np.array([block.is_word.sum()]))
-            group = np.zeros(len(words), np.int64)
+            group = np.zeros(len(block.numbers), np.int64)
             for size, _, places in block.phrases(filters):
                 # Two phrases are equal if they are without their last words, and these are, too.
-                keys = group[places] * block.distinct + block.numbers[places + size - 1]
+                keys = group[places] * len(block.words) + block.numbers[places + size - 1]
                 _, first, same, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
                 group[places] = same
-                starts = places[first].tolist()
-                for i in range(0, len(starts), 1 << 16):
-                    yield _counted(lang, [b" ".join(words[j:j + size]).decode() for j in starts[i:i + (1 << 16)]], size, n[i:i + (1 << 16)])
+                for i in range(0, len(first), 1 << 16):
+                    starts = places[first[i:i + (1 << 16)]]
+                    rows = zip(*(block.numbers[starts + k].tolist() for k in range(size)))
+                    yield _counted(lang, [b" ".join([block.words[w] for w in row]).decode() for row in rows], size, n[i:i + (1 << 16)])
 
     counts = texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, words int, n long")
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
