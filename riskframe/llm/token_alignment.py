@@ -29,7 +29,7 @@ BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A word with the spaces before it. Spaces after other white space, or at the end of the text, don't start a new one.
 WORD = re.compile(r" (?:[^ ]+|(?<=\s) | +\Z)*")
 #: A task forgets its words beyond so many characters.
-REMEMBERED_CHARACTERS = 1 << 26
+REMEMBERED_CHARACTERS = 1 << 22
 #: Counts of so many pairs of tokens at most are sent to all tasks; the others are joined.
 SENT_PAIRS = 1 << 20
 SPACE = "▁"
