@@ -139,15 +139,16 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nda
     steps = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(steps), side="left").tolist()
     total = np.zeros((len(lengths), scores.shape[1]), np.float32)
-    states = np.arange(scores.shape[1], dtype=np.uint8)
-    before = np.empty(scores.shape, np.uint8)
+    kind = np.min_scalar_type(max(scores.shape[1] - 1, 0))
+    states = np.arange(scores.shape[1], dtype=kind)
+    before = np.empty(scores.shape, kind)
     for step, n in enumerate(active):
         now, at = total[:n], starts[:n] + step
         most = now.max(axis=1, keepdims=True) - penalty
-        before[at] = np.where(now >= most, states, now.argmax(axis=1).astype(np.uint8)[:, None]) if step else states
+        before[at] = np.where(now >= most, states, now.argmax(axis=1).astype(kind)[:, None]) if step else states
         # Only differences matter; without the common part single precision suffices for any length.
         total[:n] = np.maximum(now, most) - most + scores[at]
-    path = np.empty(len(scores), np.uint8)
+    path = np.empty(len(scores), kind)
     state = total.argmax(axis=1)
     for step in range(steps - 1, -1, -1):
         n = active[step]
@@ -164,7 +165,8 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = TRAINING_TEXTS
     share = F.lit(0.0)
     for row in rows:
         share = F.when(F.col("lang") == row.lang, min(1.0, texts_per_language / row["count"])).otherwise(share)
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)
+    number = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    chosen = F.pmod(number, F.lit(1 << 30)) < share * (1 << 30)
     sample = docs.where(chosen).select("text", "lang").collect()
     return LanguageModel([r.text for r in sample], [r.lang for r in sample])
 

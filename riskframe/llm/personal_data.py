@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +92,7 @@ def _base(text: str) -> Iterator[tuple[str, int, int, float]]:
     for start, end in _emails(text):
         yield "email", start, end, 0.9
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split("."))):
             yield "ip", *m.span(), 0.8
     for m in _CARD.finditer(text):
         if 13 <= len(d := _digits(m[0])) <= 19 and luhn(d):
@@ -125,12 +126,18 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     if not text:
         return []
     spans = list(_base(text))
-    taken = [(start, end) for _, start, end, _ in spans]
+    taken: list[tuple[int, int]] = []  # apart from each other, in order
+    for start, end in sorted(s[1:3] for s in spans):
+        if taken and start < taken[-1][1]:
+            taken[-1] = taken[-1][0], max(end, taken[-1][1])
+        else:
+            taken.append((start, end))
     for kind, start, end, score in _proposed(text):
         score += 0.4 * bool(CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start))
-        if score >= LEAST_SCORE and not any(start < e and s < end for s, e in taken):
+        place = bisect_left(taken, (end,))  # behind all that starts before the end
+        if score >= LEAST_SCORE and not (place and taken[place - 1][1] > start):
             spans.append((kind, start, end, min(score, 1.0)))
-            taken.append((start, end))
+            taken.insert(place, (start, end))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
