@@ -38,8 +38,20 @@ BUREAU_TABLE = {
 # A NULL is an empty field and an empty text is "", spaces are kept, and quoted values may hold line breaks.
 CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "", "emptyValue": '""',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# The reader stands this character in for an empty field, so that "" remains a text of its own.
-CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0001", "emptyValue": "", "multiLine": "true"}
+# Encodings in which a quotation mark is one byte of its own.
+SPLITTABLE_ENCODINGS = ("UTF-8", "ISO-8859-1", "US-ASCII", "WINDOWS-1251", "WINDOWS-1252")
+
+
+def read_options(spark: SparkSession, path: str, encoding: str = "UTF-8") -> dict[str, str]:
+    """Options to read the header CSV files at ``path``.
+
+    A file is read by one task only where a quoted value holds a line break; the line on which such a value
+    starts has an odd number of quotation marks.
+    """
+    lines = spark.read.text(path)
+    broken = encoding.upper() not in SPLITTABLE_ENCODINGS or not lines.where(F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1).isEmpty()
+    # The reader stands a text that no file holds in for an empty field, so that "" remains a text of its own.
+    return CSV_OPTIONS | {"nullValue": uuid.uuid4().hex, "emptyValue": "", "multiLine": str(broken).lower(), "encoding": encoding}
 
 
 class LoadRejected(ValueError):
@@ -67,7 +79,7 @@ def read_csv(spark: SparkSession, path: str, columns, strict: bool = True, encod
     does not fit its type fails the read. ``encoding`` is any Java charset name (for Latin-1
     files, ``ISO-8859-1``); ``drop_invalid_bytes`` removes undecodable bytes from strings
     instead of keeping them as replacement characters."""
-    df = (spark.read.options(**CSV_READ_OPTIONS).option("encoding", encoding)
+    df = (spark.read.options(**read_options(spark, path, encoding))
           .option("mode", "FAILFAST" if strict else "PERMISSIVE")
           .schema(ddl_schema(columns)).csv(path))
     if not drop_invalid_bytes:
@@ -103,7 +115,7 @@ def load_typed_table(spark: SparkSession, csv_path: str, table_name: str, spec:
     if broken:
         raise LoadRejected(f"rule violations: {broken}")
     as_text = StructType([StructField(name, StringType()) for name, _ in columns])
-    csv_rows = spark.read.options(**CSV_READ_OPTIONS).schema(as_text).csv(csv_path).count()
+    csv_rows = spark.read.options(**read_options(spark, csv_path)).schema(as_text).csv(csv_path).count()
     if csv_rows != counts["rows"]:
         raise LoadRejected(f"loaded {counts['rows']} rows but the CSV has {csv_rows}")
     return replace_table(spark, typed, table_name, location, csv_rows)

@@ -43,3 +43,23 @@ def test_csv_encodings(spark, tmp_path):
     bad = tmp_path / "bad.csv"
     bad.write_bytes(b"name,n\nab\xffc,2\n")
     assert csv_io.read_csv(spark, str(bad), cols, drop_invalid_bytes=True).first().name == "abc"
+
+
+def test_odd_texts_survive_and_large_files_split(spark, tmp_path):
+    from riskframe.sources import csv_io
+
+    texts = ["\u0001", "", None, 'say "yes"', '"', " a ", "x,y", "tab\tend"]
+    for name, rows in (("flat", texts), ("broken", [*texts, 'line\n"break"', "\n"])):
+        target = str(tmp_path / name)
+        csv_io.write_csv(spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "n int, t string").coalesce(1), target, ["n", "t"])
+        back = csv_io.read_csv(spark, target, [("n", "int"), ("t", "string")])
+        assert [r.t for r in back.orderBy("n").collect()] == rows
+    large = str(tmp_path / "large")
+    csv_io.write_csv(spark.range(200_000).selectExpr("id", "'word' AS t").coalesce(1), large, ["id", "t"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300k")
+    try:
+        back = csv_io.read_csv(spark, large, [("id", "bigint"), ("t", "string")])
+        assert back.rdd.getNumPartitions() > 4 and back.agg({"id": "sum"}).first()[0] == 199_999 * 100_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
