@@ -1,56 +1,34 @@
 """Model-based imputation: fill a missing numeric column with a boosted-tree regression.
 
-The regressor is Spark MLlib's ``GBTRegressor`` trained on the rows where the column is known;
-string features are indexed as categorical features, numeric gaps are set to 0. Known values
-are never changed: the prediction is used only where the column is NULL.
+The trees learn from rows where the column is known. Known values are never changed: a prediction is
+used only where the column is NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
-from ..session import shared_dir
+from .boosting import fill_gaps, fit_all, training_sample
 
 # Boosting settings of the goods-price model.
 GOODS_PRICE_ROUNDS = 300
 GOODS_PRICE_LEARNING_RATE = 0.5
-GOODS_PRICE_SEED = 42
+GOODS_PRICE_DEPTH = 5
 
 
-def fill_by_regression(df: DataFrame, target: str, exclude=("sk_id_curr", "target"),
-                       rounds: int = GOODS_PRICE_ROUNDS, learning_rate: float = GOODS_PRICE_LEARNING_RATE,
-                       seed: int = GOODS_PRICE_SEED) -> DataFrame:
+def fill_by_regression(df: DataFrame, target: str, key: str = "sk_id_curr", exclude: tuple[str, ...] = ("target",), rounds: int = GOODS_PRICE_ROUNDS,
+                       learning_rate: float = GOODS_PRICE_LEARNING_RATE, depth: int = GOODS_PRICE_DEPTH) -> DataFrame:
     """``df`` with gaps in ``target`` predicted (known values kept) and a last column ``imputed``.
 
-    Boosting checkpoints its state into the shared folder every few rounds.
+    Without any known value nothing can be learned, and the gaps stay.
     """
-    shared_dir(df.sparkSession)
-    used = [f for f in df.schema.fields if f.name not in exclude and f.name != target]
-    numbers = [f.name for f in used if isinstance(f.dataType, NumericType)]
-    strings = [f.name for f in used if isinstance(f.dataType, StringType)]
-    # Features are columns of their own, so the rows keep theirs and need no join with the predictions.
-    prepared = df.select("*", F.col(target).cast("double").alias("_known"),
-                         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_number_{c}") for c in numbers],
-                         *[F.coalesce(F.col(c), F.lit("XNA")).alias(f"_text_{c}") for c in strings])
-    bins = 32
-    if strings:
-        indexer = StringIndexer(inputCols=[f"_text_{c}" for c in strings], outputCols=[f"_index_{c}" for c in strings],
-                                handleInvalid="keep").fit(prepared.where(F.col(target).isNotNull()))
-        bins = max(bins, max(map(len, indexer.labelsArray)) + 2)
-        prepared = indexer.transform(prepared)
-    assembler = VectorAssembler(inputCols=[f"_number_{c}" for c in numbers] + [f"_index_{c}" for c in strings], outputCol="_features")
-    prepared = assembler.transform(prepared)
-    gbt = GBTRegressor(featuresCol="_features", labelCol="_known", predictionCol="_prediction",
-                       maxIter=rounds, stepSize=learning_rate, lossType="squared", seed=seed, maxBins=bins)
-    scored = gbt.fit(prepared.where(F.col(target).isNotNull())).transform(prepared)
-    filled = F.coalesce("_known", "_prediction").alias(target)
-    return scored.select(*[filled if c == target else c for c in df.columns], F.col(target).isNull().alias("imputed"))
+    columns, sample = training_sample(df, target, key, exclude)
+    if not sample.num_rows:
+        return df.selectExpr("*", "false AS imputed")
+    trees, = fit_all(df.sparkSession, columns, sample, target, [(learning_rate, depth, rounds, None)], classify=False)
+    return fill_gaps(df, target, columns, trees)
 
 
 def regression_fill(df: DataFrame, target: str, key: str = "sk_id_curr", **settings) -> DataFrame:
     """Rows of ``key``, ``target`` and ``imputed`` from ``fill_by_regression``."""
-    return fill_by_regression(df, target, **settings).select(key, target, "imputed")
+    return fill_by_regression(df, target, key, **settings).select(key, target, "imputed")
