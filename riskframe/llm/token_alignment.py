@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..plans.output import persist_result
 
@@ -34,7 +34,9 @@ REMEMBERED_CHARACTERS = 1 << 22
 SENT_PAIRS = 1 << 20
 SPACE = "▁"
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
-LINKS = ArrayType(StructType([StructField(c, LongType()) for c in ("a", "b", "times")]))
+LINKS = ArrayType(StructType([StructField("a", IntegerType()), StructField("b", IntegerType()), StructField("times", LongType())]))
+#: Texts whose links are scored together.
+SCORED_TEXTS = 500
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -194,7 +196,7 @@ def _parts(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[pa.RecordBatc
 
 
 def _links_array(links: list[np.ndarray]) -> pa.Array:
-    a, b, times = (pa.array(c) for c in np.concatenate([*links, np.zeros((0, 3), np.int64)]).T)
+    a, b, times = (pa.array(c, kind) for c, kind in zip(np.concatenate([*links, np.zeros((0, 3), np.int64)]).T, (pa.int32(), pa.int32(), pa.int64())))
     offsets = pa.array(np.cumsum([0, *map(len, links)]), pa.int32())
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([a, b, times], ["a", "b", "times"]))
 
@@ -248,13 +250,13 @@ def score_links(spark: SparkSession, aligned: DataFrame, sent_pairs: int = SENT_
     best = counts.groupBy("a").agg(F.max("n").alias("best"))  # not more rows than the vocabulary has
     counts = counts.join(F.broadcast(best), "a").select("a", "b", "n", (F.col("n") == F.col("best")).alias("is_best"))
     least = frequent_from(counts, sent_pairs)
-    sent = counts.where(F.col("n") >= least).select((F.col("a") * (1 << 32) + F.col("b")).alias("pair"), "n", "is_best").toPandas().sort_values("pair")
+    sent = counts.where(F.col("n") >= least).select((F.col("a") * F.lit(1 << 32) + F.col("b")).alias("pair"), "n", "is_best").toPandas().sort_values("pair")
     table = spark.sparkContext.broadcast((sent["pair"].to_numpy(np.int64), sent["n"].to_numpy(np.int64), sent["is_best"].to_numpy(np.int64)))
     kept = [c for c in aligned.columns if c != "links"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, is_best = table.value
-        for batch in batches:
+        for batch in (b.slice(i, SCORED_TEXTS) for b in batches for i in range(0, len(b), SCORED_TEXTS)):
             links = batch.column(len(kept))
             a, b, times = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in links.flatten().flatten())
             row = np.repeat(np.arange(len(batch)), links.value_lengths().to_numpy(zero_copy_only=False))
