@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import bureau, cards, earlier_loans, history, instalments, relational
+from ..operators import bureau, cards, delinquency, earlier_loans, history, instalments, relational
 from ..sources.tables import read_table
 from .output import persist_result
 
@@ -78,3 +78,13 @@ def pos_cash_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client: earlier applications made and approved, and the credit granted against that asked for."""
     return earlier_loans.previous_application_features(read_table(spark, data_dir, "previous_applications"))
+
+
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often bureau loans move from each payment status to each other from month to month."""
+    return delinquency.roll_rates(read_table(spark, data_dir, "bureau_balance"))
+
+
+def overdue_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which an earlier loan or card was overdue, how bad it got and whether it ended."""
+    return delinquency.overdue_episodes(read_table(spark, data_dir, "pos_cash_balance"), read_table(spark, data_dir, "credit_card_balance"))
