@@ -1,7 +1,8 @@
 """Main text of web pages: a minimum cut separates content from the rest.
 
 A page is a row of text blocks. Each block is tied to the content side or the other side as strongly
-as its length, links and surrounding elements speak for it. Neighbouring blocks, and blocks that
+as its length, links and surrounding elements speak for it. A short block counts for as much as the text of the list,
+table or section that it stands in, so ingredients, figures and verse stay. Neighbouring blocks, and blocks that
 follow each other in one element, are tied to each other, the closer in the document tree the
 stronger. The cheapest cut through these ties labels all blocks at once.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from math import log
 
@@ -18,12 +20,14 @@ from pyspark.sql import functions as F
 
 from .arrow import add_computed
 
-_TAG = re.compile(r"<!--|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>")
+_TAG = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*)")
+_ATTRIBUTES = re.compile(r"(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+")
 _NAMES = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)")
 #: Elements whose text is never shown, or never part of an article.
-SKIPPED = frozenset("script style title textarea noscript template iframe object svg math select button canvas audio video".split())
+SKIPPED = frozenset("script style title textarea noscript template iframe object svg annotation annotation-xml select button canvas audio video".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
-                   "strong sub sup time tt u var wbr br".split())
+                   "strong sub sup time tt u var wbr br "
+                   "math semantics mfrac mi mn mo mover mrow ms mspace msqrt mroot mstyle msub msubsup msup mtext munder munderover mpadded".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that close by themselves when the next block begins, so they hold no others.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 dt dd li option tr td th thead tbody tfoot".split())
@@ -46,12 +50,17 @@ SMOOTHNESS = 1.0
 class Block:
     text: str
     linked: int
-    path: tuple[int, ...]
+    #: Number of the element around it, and of the list, table or section.
+    element: int
+    section: int
+    #: How many elements are around it, and around it and the block before alike.
+    depth: int
+    shared: int
     weight: float
 
-    def score(self) -> float:
-        """Above 0 for content, in units of log odds."""
-        return self.weight + log(1 + len(self.text)) - 2.5 - 4 * self.linked / len(self.text)
+    def score(self, plain: int) -> float:
+        """Above 0 for content, in units of log odds; its section has ``plain`` characters in blocks without links."""
+        return self.weight + log(1 + max(len(self.text), plain)) - 2.5 - 4 * self.linked / len(self.text)
 
 
 @dataclass
@@ -68,7 +77,9 @@ class _Reader:
     blocks: list[Block] = field(default_factory=list)
     open: list[_Element] = field(default_factory=lambda: [_Element("", 0, 0.0, False, False)])
     parts: list[str] = field(default_factory=list)
+    names: Counter = field(default_factory=Counter)
     elements: int = 0
+    shared: int = 1
     links: int = 0
     linked: int = 0
 
@@ -80,9 +91,18 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(text, self.linked, tuple(e.number for e in self.open), self.open[-1].weight))
+            around = self.open[-1]
+            section = self.open[-2] if around.name in LEAVES else around
+            self.blocks.append(Block(text, self.linked, around.number, section.number, len(self.open), self.shared, around.weight))
+            self.shared = len(self.open)
         self.parts, self.linked = [], 0
 
+    def close(self) -> str:
+        name = self.open.pop().name
+        self.names[name] -= 1
+        self.shared = min(self.shared, len(self.open))
+        return name
+
     def tag(self, closing: bool, name: str, attributes: str) -> None:
         if name == "a":
             self.links = 0 if closing else 1
@@ -95,15 +115,16 @@ class _Reader:
         if name in VOID or name in LEAVES and not attributes:
             return
         if closing:
-            if any(e.name == name for e in self.open[1:]):
-                while self.open.pop().name != name:
+            if self.names[name]:
+                while self.close() != name:
                     pass
             return
         if name in LEAVES:  # only its own names matter, and it ends where the next one begins
             while self.open[-1].name in LEAVES:
-                self.open.pop()
+                self.close()
         above = self.open[-1]
         self.elements += 1
+        self.names[name] += 1
         self.open.append(self._element(name, attributes, above))
 
     def _element(self, name: str, attributes: str, above: _Element) -> _Element:
@@ -124,20 +145,28 @@ class _Reader:
 
 def page_blocks(page: str) -> list[Block]:
     """The blocks of text of a page in their order, with decoded character references."""
-    reader, at = _Reader(), 0
+    reader, at, last = _Reader(), 0, page.rfind(">")
     while match := _TAG.search(page, at):
+        if match[0] != "<!--" and match.end() > last:  # no tag ends any more
+            break
         reader.add(page[at:match.start()])
         at = match.end()
         if match[0] == "<!--":
             at = end + 3 if (end := page.find("-->", at)) >= 0 else len(page)
-        elif match[2]:
+        elif not match[2]:
+            at = page.find(">", at) + 1
+        else:
+            end = _ATTRIBUTES.match(page, at).end()
+            if page[end:end + 1] != ">":  # a quotation mark without its partner
+                end = page.find(">", at)
+            attributes, at = page[at:end], end + 1
             closing, name = bool(match[1]), match[2].lower()
             if name in SKIPPED:
-                if not closing and not match[3].endswith("/"):
+                if not closing and not attributes.endswith("/"):
                     end = re.compile(f"</{re.escape(name)}[^>]*>", re.IGNORECASE).search(page, at)
                     at = end.end() if end else len(page)
             else:
-                reader.tag(closing, name, match[3].strip(" /\t\r\n"))
+                reader.tag(closing, name, attributes.strip(" /\t\r\n"))
     reader.add(page[at:])
     reader.end_block()
     return reader.blocks
@@ -148,11 +177,11 @@ def _ties(blocks: list[Block]) -> list[dict[int, float]]:
     ties: list[dict[int, float]] = [{} for _ in blocks]
     last: dict[int, int] = {}
     for i, block in enumerate(blocks):
-        for j in {i - 1, last.get(block.path[-1], -1)} - {-1}:
-            shared = sum(a == b for a, b in zip(block.path, blocks[j].path))
-            apart = len(block.path) + len(blocks[j].path) - 2 * shared
+        before = last.get(block.element, -1)
+        for j in {i - 1, before} - {-1}:
+            apart = 0 if j == before else block.depth + blocks[j].depth - 2 * block.shared
             ties[i][j] = ties[j][i] = SMOOTHNESS / (1 + apart)
-        last[block.path[-1]] = i
+        last[block.element] = i
     return ties
 
 
@@ -193,7 +222,11 @@ def minimum_cut(scores: list[float], ties: list[dict[int, float]]) -> list[bool]
 def main_text(page: str | None) -> str:
     """The article of a page, one line for each block; empty for NULL, empty pages and pages without an article."""
     blocks = page_blocks(page or "")
-    content = minimum_cut([b.score() for b in blocks], _ties(blocks))
+    plain: Counter = Counter()
+    for block in blocks:
+        if not block.linked:
+            plain[block.section] += len(block.text)
+    content = minimum_cut([b.score(plain[b.section]) for b in blocks], _ties(blocks))
     return "\n".join(b.text for b, keep in zip(blocks, content) if keep)
 
 

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -159,3 +160,29 @@ def test_names_of_wrappers_and_headers_keep_the_article(wrapper):
     <div class="related-posts"><article class="post"><p>{story}</p></article></div><div class="sidebar"><article><p>{story}</p></article></div></div></body></html>"""
     assert html_text.main_text(page).split("\n") == ["The title of it", story.strip()]
     assert html_text.main_text(f"<div class='{wrapper} widget'><main><p>{story}</p></main></div>") == story.strip()
+
+
+MENU = "<div><ul><li><a href='/'>Home</a><li><a href='/about'>About us</a></ul></div>"
+
+
+@pytest.mark.parametrize("article, lines", [
+    ("<h2>Pancakes</h2><ul><li>2 eggs<li>milk<li>flour<li>salt<li>oil<li>jam</ul><p>Mix it all and fry it.</p>",
+     ["Pancakes", "2 eggs", "milk", "flour", "salt", "oil", "jam", "Mix it all and fry it."]),
+    ("<table><tr><th>Year<th>Sum</tr><tr class='odd'><td>1990</td><td>7</td></tr><tr><td>1991</td><td>12</td></tr></table>",
+     ["Year", "Sum", "1990", "7", "1991", "12"]),
+    ("<p>O rose<p>so red<p>in snow<p>you bow<p>to none<p>but sun", ["O rose", "so red", "in snow", "you bow", "to none", "but sun"]),
+    ("<p>So <math><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></math> holds everywhere.</p>", ["So E=mc2 holds everywhere."]),
+])
+def test_short_blocks_count_with_their_section(article, lines):
+    assert html_text.main_text(f"{MENU}<div>{article}</div>").split("\n") == lines
+
+
+@pytest.mark.parametrize("piece, end", [("<a ", ""), ("<a \"\" ", "' >"), ("<div>x", ""), ("</x><div>", ""), ("<!", ">"), ("<a \">", "")])
+def test_broken_pages_take_linear_time(piece, end):
+    started = time.process_time()
+    html_text.main_text(piece * (100_000 // len(piece)) + end)
+    assert time.process_time() - started < 2
+
+
+def test_text_after_broken_tags_stays():
+    assert html_text.main_text("<article><p title=\"it's>Fine weather today, and 1 <2 as ever") == "Fine weather today, and 1 <2 as ever"
