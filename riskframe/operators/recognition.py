@@ -82,7 +82,19 @@ def collapse(classes):
 
 def sequence_collapse(outputs: DataFrame, alphabet: str = OCR_ALPHABET) -> DataFrame:
     classes = frame_classes(F.col("frames"))
-    df = outputs.dropDuplicates(["sample_id", "model"]).select("sample_id", "model", classes.alias("_k"))
+    return _decoded(outputs.dropDuplicates(["sample_id", "model"]).select("sample_id", "model", classes.alias("_k")), alphabet)
+
+
+def frame_rows_collapse(frames: DataFrame, alphabet: str = OCR_ALPHABET) -> DataFrame:
+    """``sequence_collapse`` for a table with one row per frame: ``sample_id, model, frame, class``.
+
+    Frames count in the order of ``frame``, whatever the order of the rows; repeated rows count once.
+    """
+    ordered = F.array_sort(F.collect_set(F.struct("frame", "class")))
+    return _decoded(frames.groupBy("sample_id", "model").agg(F.transform(ordered, lambda f: f["class"]).alias("_k")), alphabet)
+
+
+def _decoded(df: DataFrame, alphabet: str) -> DataFrame:
     return df.select(
         "sample_id", "model",
         _text(F.col("_k"), alphabet, BLANK_MARK).alias("raw_text"),

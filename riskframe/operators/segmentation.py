@@ -159,6 +159,13 @@ def channel_normalize(scenes: DataFrame, means=CHANNEL_MEANS, stds=CHANNEL_STDS)
                       F.transform(F.sequence(F.lit(0), n - 1), value).alias("pixels"))
 
 
+def undo_channel_normalize(normalized: DataFrame, means=CHANNEL_MEANS, stds=CHANNEL_STDS) -> DataFrame:
+    """The inverse of ``channel_normalize`` for viewing: ``pixels`` from 0 to 1 again, all other columns as they are."""
+    mean_arr, std_arr = (F.array(*[F.lit(float(x)) for x in values]) for values in (means, stds))
+    return normalized.withColumn("pixels", F.transform("pixels", lambda x, i: (
+        x * F.get(std_arr, i % 3) + F.get(mean_arr, i % 3)).cast("float")))
+
+
 def bilinear_resize(pixels: np.ndarray, height: int, width: int, channels: int,
                     size: int | tuple[int, int] = TARGET_SIZE) -> np.ndarray:
     """Resize (height, width, channels) pixels to three channels of ``size`` (rows, columns), channels first, float32.

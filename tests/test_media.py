@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from riskframe.operators import recognition, segmentation, training_logs
 from riskframe.plans import media as jobs
@@ -173,3 +174,20 @@ def test_training_pairs_match_numpy(spark, sf_dir, tmp_path):
 def test_pixels_are_shuffled_once_for_scoring(spark, sf_dir):
     plan = segmentation.segmentation_scoring(jobs._scenes(spark, sf_dir))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(stem") == 2  # masks and scores
+
+
+def test_frames_as_rows_give_the_same_texts(spark, small_dir):
+    outputs = spark.read.parquet(f"{small_dir}/ocr_outputs.parquet").dropDuplicates(["sample_id", "model"])
+    rows = outputs.select("sample_id", "model", F.posexplode(recognition.frame_classes(F.col("frames"))).alias("frame", "class"))
+    found = recognition.frame_rows_collapse(rows.unionByName(rows).orderBy(F.rand(3)))
+    expected = recognition.sequence_collapse(outputs).where("raw_text != ''")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())) != []
+
+
+def test_normalized_images_turn_back(spark, small_dir):
+    scenes = spark.read.parquet(f"{small_dir}/scene_arrays.parquet")
+    sources = {r.stem: r for r in segmentation.images(scenes).collect()}
+    for r in segmentation.undo_channel_normalize(segmentation.channel_normalize(scenes)).collect():
+        source = sources[r.stem]
+        pixels = np.array(source.pixels).reshape(-1, source.channels)[:, :3].ravel()
+        assert np.abs(np.array(r.pixels) * 255 - pixels).max() < 1e-3

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from riskframe.functions.quantiles import exact_median, order_statistic
@@ -114,3 +115,13 @@ def test_full_preparation_keeps_rows_and_known_prices(spark, sf_dir):
     known = source.amt_goods_price.dropna()
     assert (got.amt_goods_price.loc[known.index] == known).all() and got.amt_goods_price.notna().all()
     assert not [c for c in got.columns if got[c].dtype == object]
+
+
+def test_large_vocabularies_are_numbered_by_many_tasks(spark):
+    values = [f"v{i * 7919 % 1000}" for i in range(1000)] + [None, "v5", "ä", ""]
+    df = spark.createDataFrame([(v,) for v in values], "name string")
+    labelled = encoding.with_joined_labels(df, "name")
+    order = {v: i for i, v in enumerate(sorted(set(values) - {None}))}
+    assert sorted(map(str, labelled.collect())) == sorted(str(Row(name=v, name_le=order.get(v))) for v in values)
+    assert labelled.select("name_le").schema[0].dataType.simpleString() == "int"
+    assert encoding.with_joined_labels(df.where("name IS NULL"), "name").collect() == [Row(name=None, name_le=None)]
