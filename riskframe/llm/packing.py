@@ -23,20 +23,41 @@ from .source_mixing import word_count
 SEQUENCE_WORDS = 2048
 #: Expected number of words that one task packs at a time.
 GROUP_WORDS = 1_000_000
+#: Groups are smaller if they would hold more documents or bytes than this: very short texts, or texts without spaces.
+GROUP_ROWS = 20_000
+GROUP_BYTES = 64_000_000
 
 _WRITTEN = bytes(b not in b" \t\n\r\v\f" for b in range(256))
 
 
-def best_fit(sizes: list[int], conflicts: list[int], capacity: int) -> list[tuple[int, int]]:
-    """Bin and offset of each item. Items whose ``conflicts`` bitmaps share a bit never share a bin."""
+def best_fit(sizes: list[int], conflicts: list[int], capacity: int, copies: list[int] | None = None) -> list[tuple[int, int]]:
+    """Bin and offset of each item. Items whose ``conflicts`` bitmaps share a bit never share a bin.
+
+    ``copies`` may repeat the bits of each item's duplicate group. Copies of one size come one after the other, and each
+    goes on where the search of the last one stopped, since all bins before hold a copy or conflict otherwise.
+    """
+    copies = copies or [0] * len(sizes)
     places: list[tuple[int, int]] = [(0, 0)] * len(sizes)
     rooms: list[tuple[int, int]] = []  # (room, bin), least room first
     held: list[int] = []
-    for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        size, own = sizes[item], conflicts[item]
-        at = bisect_left(rooms, (size, -1))
-        while at < len(rooms) and held[rooms[at][1]] & own:
-            at += 1
+    first: dict[int, int] = {}
+    order = [first.setdefault(group, i) if group else i for i, group in enumerate(copies)]
+    last: tuple[int, int] = (0, 0)
+    start, passed = (0, -1), []  # where the search goes on, and bins before it without a copy
+    for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], order[i], i)):
+        size, own, group = sizes[item], conflicts[item], copies[item]
+        if not group or last != (size, group):
+            start, passed, last = (size, -1), [], (size, group)
+        again = next((i for i, (_, number) in enumerate(passed) if not held[number] & own), None)
+        if again is not None:
+            at = bisect_left(rooms, passed.pop(again))
+        else:
+            at = bisect_left(rooms, start)
+            while at < len(rooms) and held[rooms[at][1]] & own:
+                if group and not held[rooms[at][1]] & group:
+                    passed.append(rooms[at])
+                at += 1
+            start = rooms[at] if at < len(rooms) else (capacity + 1, -1)
         if at < len(rooms):
             room, number = rooms.pop(at)
         else:
@@ -92,14 +113,14 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, sources_apar
     order of ``first_word``, concatenate to its exact text. Repeated rows are packed as often as they occur; texts that are NULL
     or have no words give one piece of 0 words at the start of a sequence of their own.
 
-    The documents are dealt at random to groups of about ``GROUP_WORDS`` words that are packed independently, so a source or
+    The documents are dealt at random to groups of about ``GROUP_WORDS`` words (fewer if texts are very short or have no spaces) that are packed independently, so a source or
     a set of copies of any size is spread over all tasks.
     """
     spark = docs.sparkSession
     docs = add_fingerprints(docs.select("doc_id", "text", "source"), "fp")
     docs = persist_result(spark, docs.select("*", word_count().alias("size"), F.monotonically_increasing_id().alias("row")), "documents-to-pack")
-    words = docs.agg(F.sum("size")).first()[0] or 0
-    groups = max(1, round(words / GROUP_WORDS))
+    words, rows, size = docs.agg(F.sum("size"), F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
+    groups = max(1, round((words or 0) / GROUP_WORDS), -(-rows // GROUP_ROWS), -(-(size or 0) // GROUP_BYTES))
 
     def pack(key: tuple[int], rows: pd.DataFrame, linked: pd.DataFrame) -> pd.DataFrame:
         if rows.empty:
@@ -111,9 +132,10 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, sources_apar
         rests = [n - capacity * (len(own) - 1) for n, own in zip(sizes, split)]
         roots = dict(zip(linked["linked_fp"].tolist(), linked["root"].tolist()))
         copies = [roots.get(p, p) for p in rows["fp"].tolist()]
-        conflicts = _bitmaps(copies, _lanes(sources, max(1, -(-sum(rests) // capacity)))) if sources_apart else _bitmaps(copies)
+        same = _bitmaps(copies)
+        conflicts = _bitmaps(copies, _lanes(sources, max(1, -(-sum(rests) // capacity)))) if sources_apart else same
         some = [i for i, r in enumerate(rests) if r]
-        places = dict(zip(some, best_fit([rests[i] for i in some], [conflicts[i] for i in some], capacity)))
+        places = dict(zip(some, best_fit([rests[i] for i in some], [conflicts[i] for i in some], capacity, [same[i] for i in some])))
         bins, pieces = 1 + max((p[0] for p in places.values()), default=-1), []
         for i, own in enumerate(split):
             for k, piece in enumerate(own[:-1]):

@@ -1,5 +1,6 @@
 """Operators that relate documents to each other, against brute force on small tables."""
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -35,6 +36,37 @@ def test_mix_comes_near_its_targets(spark):
     assert source_mixing.mix_sources(spark, docs.limit(0)).count() == source_mixing.mixed_documents(spark, docs.limit(0)).count() == 0
 
 
+def plain_best_fit(items, capacity):
+    """Every bin looked at for every item; ``items`` are (size, conflicts) in their order."""
+    bins, places = [], []
+    for size, own in items:
+        fitting = [(room, b) for b, (room, held) in enumerate(bins) if room >= size and not held & own]
+        if not fitting:
+            bins.append((capacity, 0))
+        room, b = min(fitting, default=(capacity, len(bins) - 1))
+        places.append((b, capacity - room))
+        bins[b] = (room - size, bins[b][1] | own)
+    return places
+
+
+def test_best_fit_with_copies_equals_a_plain_search():
+    rng = random.Random(4)
+    for _ in range(300):
+        items = []
+        for group in range(rng.randint(1, 6)):
+            size, copy = rng.randint(1, 10), rng.choice([0, 1 << group])
+            items += [(size, copy | 1 << rng.randint(8, 11), copy) for _ in range(rng.randint(1, 12))]
+        items.sort(key=lambda item: -item[0])
+        sizes, conflicts, copies = map(list, zip(*items))
+        assert packing.best_fit(sizes, conflicts, 20, copies) == plain_best_fit(list(zip(sizes, conflicts)), 20)
+
+
+def test_many_copies_pack_in_linear_time():
+    started = time.process_time()
+    places = packing.best_fit([5] * 20_000, [1 | 2 << i % 400 for i in range(20_000)], 2048, [1] * 20_000)
+    assert len({b for b, _ in places}) == 20_000 and time.process_time() - started < 2
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([6, 5, 4, 4], [0, 0, 0, 0], 10) == [(0, 0), (1, 0), (0, 6), (1, 5)]
     assert packing.best_fit([6, 5, 4, 4], [1, 0, 1, 0], 10) == [(0, 0), (1, 0), (1, 5), (0, 6)]
