@@ -13,22 +13,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NEWTON_STEPS = 16
+#: Interest over the whole term (rate x term) below which the slope is taken from its power series.
+SERIES_BELOW = 1e-4
 
 
 def annuity(principal: Column, rate: Column, term: Column) -> Column:
     """Monthly payment for principal, monthly rate and term; NULL for missing inputs or term <= 0."""
     s, i, n = principal.cast("double"), rate.cast("double"), term.cast("double")
     growth = F.expm1(n * F.log1p(i))  # (1 + i)^n - 1 without cancellation for small i
-    payment = F.when(i == 0, s / n).otherwise(s * i * (growth + 1) / growth)
+    payment = F.when(i == 0, s / n).otherwise(s * i * (1 + 1 / growth))
     return F.when(s.isNotNull() & i.isNotNull() & n.isNotNull() & (n > 0), payment)
 
 
 def annuity_slope(principal: Column, rate: Column, term: Column) -> Column:
-    """Derivative of the annuity payment with respect to the monthly rate (rate > 0)."""
+    """Derivative of the annuity payment with respect to the monthly rate (rate > 0).
+
+    Where hardly any interest accrues over the term, the exact formula subtracts nearly equal
+    numbers and can give 0, so the first terms of its power series are used there.
+    """
     s, r, n = principal.cast("double"), rate.cast("double"), term.cast("double")
     growth = F.expm1(n * F.log1p(r))
-    factor = growth + 1
-    return s * (factor / growth - r * n * factor / ((1 + r) * growth * growth))
+    series = (n + 1) / (2 * n) + r * (n - 1) * (n + 1) / (6 * n)
+    exact = (1 + 1 / growth) * (1 - r * n / ((1 + r) * growth))
+    return s * F.when(r * n < SERIES_BELOW, series).otherwise(exact)
 
 
 def implied_monthly_rate(principal: Column, payment: Column, term: Column, steps: int = NEWTON_STEPS) -> Column:
@@ -52,10 +59,10 @@ def implied_monthly_rate(principal: Column, payment: Column, term: Column, steps
 
 
 def candidate_terms(principal: Column, payment: Column, count: int = 60) -> Column:
-    """Array of the ``count`` terms floor(S/A) .. floor(S/A) + count - 1 (NULL when the first
-    term does not fit an integer)."""
-    first = F.floor(principal.cast("double") / payment.cast("double")).try_cast("int")
-    return F.sequence(first, first + F.lit(count - 1))
+    """Array of the ``count`` terms floor(S/A) .. floor(S/A) + count - 1 (NULL when a term
+    does not fit an integer)."""
+    first = F.floor(principal.cast("double") / payment.cast("double"))
+    return F.sequence(first.try_cast("int"), (first.cast("double") + (count - 1)).try_cast("int"))
 
 
 def with_implied_annual_rate(df: DataFrame, principal: str, payment: str, name: str,

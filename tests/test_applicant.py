@@ -66,6 +66,21 @@ def test_rate_table_round_trip(spark, sf_dir):
     assert first.where("r IS NOT NULL").count() == 0
 
 
+def test_rates_near_zero_and_very_large_ones(spark):
+    """The loans are made up: term times payment exceeds the credit by a rounding error, or the payment exceeds it by far."""
+    loans = [(k, round(k * a / 100, 2), a / 100) for k in (1, 7, 12, 60) for a in range(100001, 100900, 7)]
+    loans += [(0, 12000.0, math.nextafter(1000.0, 2000.0)), (0, 1.0, 1e6), (0, 2147483647.0, 1.0)]
+    df = spark.createDataFrame([(i, s, a) for i, (_, s, a) in enumerate(loans)], "sk_id_prev long, amt_credit double, amt_annuity double")
+    rows = applicant.loan_rate_table(df).collect()
+    assert len(rows) == 60 * (len(loans) - 1)  # terms of the last loan don't fit an integer
+    for r in rows:
+        _, s, a = loans[r.sk_id_prev]
+        assert (r.monthly_rate is None) == (r.term * a <= s)
+        if r.monthly_rate is not None:
+            assert r.monthly_rate > 0
+            assert abs(s * r.monthly_rate / -math.expm1(-r.term * math.log1p(r.monthly_rate)) / a - 1) < 1e-9
+
+
 def test_implied_rate_brute_force(spark, sf_dir):
     apps = spark.read.parquet(f"{sf_dir}/applications.parquet").select("sk_id_curr", "amt_credit", "amt_annuity")
     got = {r.sk_id_curr: r.amt_interest_rate for r in applicant.implied_interest_rate(apps).collect()}
