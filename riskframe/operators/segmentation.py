@@ -13,7 +13,7 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
@@ -33,7 +33,7 @@ CHANNEL_MEANS = (0.485, 0.456, 0.406)
 CHANNEL_STDS = (0.229, 0.224, 0.225)
 TARGET_SIZE = 256
 # Resized images are handed back in batches of this many, which bounds a task's memory.
-IMAGES_AT_ONCE = 32
+IMAGES_AT_ONCE = 8
 
 
 def _dedupe(df: DataFrame) -> DataFrame:
@@ -193,18 +193,21 @@ def bilinear_resize(pixels: np.ndarray, height: int, width: int, channels: int,
 
 def resize_images(df: DataFrame, size: int | tuple[int, int] = TARGET_SIZE) -> DataFrame:
     """``df`` without height, width and channels, and with ``pixels`` resized by ``bilinear_resize``."""
-    shape = ("height", "width", "channels")
-    others = [f for f in df.schema.fields if f.name not in (*shape, "pixels")]
-
-    def resize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for first in range(0, len(frame), IMAGES_AT_ONCE):
-                part = frame.iloc[first:first + IMAGES_AT_ONCE]
-                resized = [bilinear_resize(p, h, w, c, size) for p, h, w, c in zip(part["pixels"], *(part[c] for c in shape))]
-                yield part.drop(columns=list(shape)).assign(pixels=resized)
-
-    df = df.select(*[f.name for f in others], "pixels", *shape)
-    return df.mapInPandas(resize, StructType([*others, StructField("pixels", ArrayType(FloatType()))]))
+    others = [f for f in df.schema.fields if f.name not in ("height", "width", "channels", "pixels")]
+    rows, columns = (size, size) if isinstance(size, int) else size
+    length = 3 * rows * columns
+
+    def resize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (b.slice(i, IMAGES_AT_ONCE) for b in batches for i in range(0, len(b), IMAGES_AT_ONCE)):
+            *kept, pixels, height, width, channels = part.columns
+            resized = np.empty((len(part), length), np.float32)
+            for i, shape in enumerate(zip(*(c.to_pylist() for c in (height, width, channels)))):
+                resized[i] = bilinear_resize(pixels[i].values.to_numpy(zero_copy_only=False), *shape, size)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * length), pa.array(resized.ravel(), from_pandas=True))
+            yield pa.RecordBatch.from_arrays([*kept, lists], names=[*(f.name for f in others), "pixels"])
+
+    df = df.select(*[f.name for f in others], "pixels", "height", "width", "channels")
+    return df.mapInArrow(resize, StructType([*others, StructField("pixels", ArrayType(FloatType()))]))
 
 
 def image_table_prepare(scenes: DataFrame, size: int | tuple[int, int] = TARGET_SIZE) -> DataFrame:

@@ -2,7 +2,9 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.operators import recognition, segmentation, training_logs
 from riskframe.plans import media as jobs
@@ -191,3 +193,26 @@ def test_normalized_images_turn_back(spark, small_dir):
         source = sources[r.stem]
         pixels = np.array(source.pixels).reshape(-1, source.channels)[:, :3].ravel()
         assert np.abs(np.array(r.pixels) * 255 - pixels).max() < 1e-3
+
+
+def test_images_are_resized_a_few_at_a_time():
+    """The images are made up: a whole batch of them must not be held in its final size."""
+    names, n = ["stem", "pixels", "height", "width", "channels"], 50
+    pixels = pa.array([[float(i), math.nan, 7.0] * 4 for i in range(n)], pa.list_(pa.float32()))
+    batch = pa.RecordBatch.from_arrays([pa.array([f"s{i}" for i in range(n)]), pixels, *(pa.array([k] * n, pa.int32()) for k in (2, 2, 3))], names=names)
+
+    class Scenes:
+        schema = StructType.fromDDL("stem string, pixels array<float>, height int, width int, channels int")
+
+        def select(self, *columns):
+            assert list(columns) == names
+            return self
+
+        def mapInArrow(self, resize, schema):
+            return list(resize(iter([batch])))
+
+    parts = segmentation.resize_images(Scenes(), 4)
+    assert max(map(len, parts)) <= 8 and sum(map(len, parts)) == n
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [r["stem"] for r in rows] == [f"s{i}" for i in range(n)]
+    assert rows[9]["pixels"] == [9.0] * 16 + [None] * 16 + [7.0] * 16
