@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from ..plans.output import unsorted_partitions
 from ..sources import feed
 
 FEED_SCHEMA = StructType([
@@ -40,7 +41,8 @@ def start_feed_stream(spark: SparkSession, source_dir: str, output_dir: str, che
     writer = (outputs.writeStream.format("parquet").partitionBy("output")
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(output_dir)
+    with unsorted_partitions(spark, feed.OPEN_FILES):  # a query keeps the settings that it starts with
+        return writer.start(output_dir)
 
 
 def read_stream_output(spark: SparkSession, output_dir: str, kind: str) -> DataFrame:
