@@ -22,7 +22,7 @@ from ..plans.output import persist_result
 from . import trees
 
 #: Nodes with at most this many rows are finished in one task.
-TASK_ROWS = 20_000
+TASK_ROWS = 200_000
 #: Larger trees (about 60 bytes a node) are joined, not broadcast.
 BROADCAST_NODES = 1_000_000
 #: Levels that scoring joins before it writes the rows and starts from the written table.

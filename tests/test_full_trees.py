@@ -101,3 +101,11 @@ def test_unlimited_tree_knows_its_own_rows_best(spark, sf_dir, tmp_path):
 def test_no_rows_give_no_nodes(spark):
     df = spark.createDataFrame([], "s string, x double, target int")
     assert full_trees.grow_full_tree(df, ("s", "x")).count() == 0
+
+
+def test_nodes_that_fit_one_task_take_no_further_pass(spark, monkeypatch):
+    passes, persist = [], full_trees.persist_result
+    monkeypatch.setattr(full_trees, "persist_result", lambda *args: passes.append(args[2]) or persist(*args))
+    df = spark.range(30_000).selectExpr("id AS x", "int(id >= 15000) AS target")
+    nodes = full_trees.grow_full_tree(df, ("x",)).collect()
+    assert passes == ["tree-rows"] and sorted(r.n for r in nodes) == [15_000, 15_000, 30_000]
