@@ -1,10 +1,10 @@
 """Road-scene segmentation tables: images, grey-level masks and model score maps.
 
 ``scene_arrays`` holds one row per image, mask or model output with its pixels flattened in
-row-major (height, width, channel) order. Pairing is a join on the file stem; every per-pixel
-computation (class thresholds, argmax, cross-entropy) is a higher-order array expression on
-one row. Pixels are shuffled once at most, by stem, to find copies and partners. The bilinear
-resize is numeric array work done with numpy on Arrow batches.
+row-major (height, width, channel) order. Pairing is a join on the file stem; per-pixel
+computations at the original size (class thresholds, argmax, cross-entropy) are higher-order
+array expressions on one row. Pixels are shuffled once at most, by stem, to find copies and
+partners. What is resized (images, training pairs) is prepared with numpy on Arrow batches.
 """
 
 from __future__ import annotations
@@ -191,20 +191,33 @@ def bilinear_resize(pixels: np.ndarray, height: int, width: int, channels: int,
     return np.ascontiguousarray(out.transpose(2, 0, 1)).astype(np.float32).ravel()
 
 
+def _few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b.slice(i, IMAGES_AT_ONCE) for b in batches for i in range(0, len(b), IMAGES_AT_ONCE))
+
+
+def _floats(pixels: pa.ListScalar) -> np.ndarray:
+    return pixels.values.to_numpy(zero_copy_only=False)
+
+
+def _resized(pixels: pa.Array, height: pa.Array, width: pa.Array, channels: pa.Array, size: int | tuple[int, int]) -> np.ndarray:
+    """One row of resized pixels for each image."""
+    return np.stack([bilinear_resize(_floats(p), *shape, size) for p, *shape in zip(pixels, *(c.to_pylist() for c in (height, width, channels)))])
+
+
+def _lists(values: np.ndarray) -> pa.ListArray:
+    """A list for each row of ``values``, with NULL for NaN."""
+    rows, length = values.shape
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * length), pa.array(values.ravel(), from_pandas=True))
+
+
 def resize_images(df: DataFrame, size: int | tuple[int, int] = TARGET_SIZE) -> DataFrame:
     """``df`` without height, width and channels, and with ``pixels`` resized by ``bilinear_resize``."""
     others = [f for f in df.schema.fields if f.name not in ("height", "width", "channels", "pixels")]
-    rows, columns = (size, size) if isinstance(size, int) else size
-    length = 3 * rows * columns
 
     def resize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (b.slice(i, IMAGES_AT_ONCE) for b in batches for i in range(0, len(b), IMAGES_AT_ONCE)):
+        for part in _few_at_once(batches):
             *kept, pixels, height, width, channels = part.columns
-            resized = np.empty((len(part), length), np.float32)
-            for i, shape in enumerate(zip(*(c.to_pylist() for c in (height, width, channels)))):
-                resized[i] = bilinear_resize(pixels[i].values.to_numpy(zero_copy_only=False), *shape, size)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * length), pa.array(resized.ravel(), from_pandas=True))
-            yield pa.RecordBatch.from_arrays([*kept, lists], names=[*(f.name for f in others), "pixels"])
+            yield pa.RecordBatch.from_arrays([*kept, _lists(_resized(pixels, height, width, channels, size))], names=[*(f.name for f in others), "pixels"])
 
     df = df.select(*[f.name for f in others], "pixels", "height", "width", "channels")
     return df.mapInArrow(resize, StructType([*others, StructField("pixels", ArrayType(FloatType()))]))
@@ -218,26 +231,38 @@ def image_table_prepare(scenes: DataFrame, size: int | tuple[int, int] = TARGET_
     return resized.select("stem", F.lit(rows).alias("height"), F.lit(columns).alias("width"), F.lit(3).alias("channels"), "pixels")
 
 
+def nearest_classes(grey: np.ndarray, height: int, width: int, size: int) -> np.ndarray:
+    """Classes of the ``size`` x ``size`` mask pixels nearest to an even grid, as in ``mask_class``; missing pixels count as class 0."""
+    known = np.full(height * width, np.nan)
+    known[:len(grey)] = grey[:len(known)]
+    y, x = (np.floor((np.arange(size) + 0.5) * n / size).astype(int) for n in (height, width))
+    picked = known.reshape(height, width)[y][:, x].ravel()
+    bounds, classes = zip(*MASK_BANDS)
+    found = np.array([*classes, MASK_ABOVE_CLASS], np.int32)[np.searchsorted(bounds, picked, side="right")]
+    return np.where(picked == 1.0, np.int32(MASK_WHITE_CLASS), found)
+
+
+def prepare_pairs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """``stem, image, classes`` from batches of ``stem, pixels, height, width, channels, grey``, a few pairs at a time."""
+    means, stds = (np.repeat(constants, size * size) for constants in (CHANNEL_MEANS, CHANNEL_STDS))
+    for part in _few_at_once(batches):
+        stem, pixels, height, width, channels, grey = part.columns
+        resized = _resized(pixels, height, width, channels, size)
+        for image in resized:
+            image[:] = (image.astype(np.float64) / 255 - means) / stds
+        classes = np.stack([nearest_classes(_floats(g), h, w, size) for g, h, w in zip(grey, height.to_pylist(), width.to_pylist())])
+        yield pa.RecordBatch.from_arrays([stem, _lists(resized), _lists(classes)], names=["stem", "image", "classes"])
+
+
 def training_pairs(scenes: DataFrame, size: int = TARGET_SIZE) -> DataFrame:
     """``stem, image, classes`` for each image with a mask of its size, both as ``size`` x ``size`` pixels.
 
     Images are resized and normalised, channels first. Masks take the nearest pixel, so that classes are never blended.
     """
-    mask = _dedupe(masks(scenes)).select("stem", F.col("height").alias("_h"), F.col("width").alias("_w"), F.col("pixels").alias("_grey"))
-    pairs = _dedupe(images(scenes)).select("stem", "height", "width", "channels", "pixels").join(mask, "stem").where(
-        (F.col("height") == F.col("_h")) & (F.col("width") == F.col("_w")))
-
-    def normal(v: Column, i: Column) -> Column:
-        channel = F.floor(i / (size * size)).cast("int")
-        mean, std = (F.get(F.array(*map(F.lit, constants)), channel) for constants in (CHANNEL_MEANS, CHANNEL_STDS))
-        return ((v / 255.0 - mean) / std).cast("float")
-
-    def nearest(i: Column) -> Column:
-        y, x = (F.floor((at + 0.5) * F.col(length) / size) for at, length in ((F.floor(i / size), "_h"), (i % size, "_w")))
-        return F.get("_grey", (y * F.col("_w") + x).cast("int"))
-
-    grey = F.transform(F.sequence(F.lit(0), F.lit(size * size - 1)), nearest)
-    return resize_images(pairs, size).select("stem", F.transform("pixels", normal).alias("image"), F.transform(grey, mask_class).alias("classes"))
+    mask = _dedupe(masks(scenes)).select("stem", F.col("height").alias("_h"), F.col("width").alias("_w"), F.col("pixels").alias("grey"))
+    pairs = _dedupe(images(scenes)).join(mask, "stem").where((F.col("height") == F.col("_h")) & (F.col("width") == F.col("_w")))
+    return pairs.select("stem", "pixels", "height", "width", "channels", "grey").mapInArrow(
+        lambda batches: prepare_pairs(batches, size), "stem string, image array<float>, classes array<int>")
 
 
 PAIR_IMAGES_MASKS_SQL = """

@@ -216,3 +216,19 @@ def test_images_are_resized_a_few_at_a_time():
     rows = pa.Table.from_batches(parts).to_pylist()
     assert [r["stem"] for r in rows] == [f"s{i}" for i in range(n)]
     assert rows[9]["pixels"] == [9.0] * 16 + [None] * 16 + [7.0] * 16
+
+
+def test_training_pairs_are_prepared_a_few_at_a_time():
+    """The scenes are made up: a batch of them must not be held in its final size, and gaps stay gaps."""
+    n, size = 50, 4
+    columns = {"stem": pa.array([f"s{i}" for i in range(n)]), "pixels": pa.array([[float(i), None, 7.0] * 4 for i in range(n)], pa.list_(pa.float32())),
+               "height": pa.array([2] * n, pa.int32()), "width": pa.array([2] * n, pa.int32()), "channels": pa.array([3] * n, pa.int32()),
+               "grey": pa.array([[0.1, 0.3, 1.0, None]] * n, pa.list_(pa.float32()))}
+    parts = list(segmentation.prepare_pairs(iter([pa.RecordBatch.from_pydict(columns)]), size))
+    assert max(map(len, parts)) <= 8
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [r["stem"] for r in rows] == [f"s{i}" for i in range(n)]
+    first, _, last = (rows[9]["image"][c * 16:(c + 1) * 16] for c in range(3))
+    assert np.allclose(first, (9 / 255 - 0.485) / 0.229) and np.allclose(last, (7 / 255 - 0.406) / 0.225)
+    assert rows[9]["image"][16:32] == [None] * 16
+    assert rows[9]["classes"] == [4, 4, 3, 3] * 2 + [1, 1, 0, 0] * 2
